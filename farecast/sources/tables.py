@@ -1,0 +1,19 @@
+"""Reading named tables from a folder of Parquet files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(table_path(folder, name))
+
+
+def read_raw_tables(spark: SparkSession, folder: str, names=("companies", "shuttles", "reviews")) -> dict[str, DataFrame]:
+    """The raw pricing tables of a folder, by name."""
+    return {name: read_table(spark, folder, name) for name in names}
