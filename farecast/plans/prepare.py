@@ -40,9 +40,11 @@ def join_reviews(shuttles: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every review attached to the cleaned shuttle it rates; both key columns kept.
 
     Reviews are the many-rows side, and one shuttle may hold a large share of
-    them, so hot shuttle ids are split off and joined by broadcast.
+    them, so in a batch job hot shuttle ids are split off and joined by
+    broadcast. A streaming review source takes the plain stream-static join.
     """
-    return inner_join(shuttles, clean_reviews(reviews), "id", "shuttle_id", skewed="right")
+    skewed = None if reviews.isStreaming else "right"
+    return inner_join(shuttles, clean_reviews(reviews), "id", "shuttle_id", skewed=skewed)
 
 
 def rated_shuttles(shuttles: DataFrame, reviews: DataFrame) -> DataFrame:
