@@ -35,18 +35,30 @@ def null_if_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) ->
     return F.when(~c.isin(list(tokens)), c)
 
 
+# Column metadata marking text whose missing tokens are already null, so that
+# cleaning a table twice does not evaluate the token test twice.
+NULLED_MARK = "farecast.missing_tokens_nulled"
+
+
 def null_missing_tokens(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
     """Replace missing-value tokens by null in every string column.
 
     Other values are kept byte for byte; column names, order and types are unchanged.
+    Applying it twice gives the same result as applying it once.
     """
     tokens = list(tokens)
-    strings = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    strings = {
+        f.name
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType) and not (f.metadata or {}).get(NULLED_MARK)
+    }
     if not strings:
         return df
     return df.select(
         *[
-            null_if_missing(F.col(f"`{name}`"), tokens).alias(name) if name in strings else F.col(f"`{name}`")
+            null_if_missing(F.col(f"`{name}`"), tokens).alias(name, metadata={NULLED_MARK: True})
+            if name in strings
+            else F.col(f"`{name}`")
             for name in df.columns
         ]
     )

@@ -1,9 +1,12 @@
-"""Ordinary least squares with intercept, fitted from one distributed aggregate.
+"""Ordinary least squares with intercept, fitted from distributed aggregates.
 
 The fit needs only the feature means and the population covariance matrix of
-features and label. Spark computes them in a single pass with partial
-aggregation (``covar_pop`` merges per-partition moments in a numerically stable
-way), so the driver receives a p x p matrix whatever the number of rows. The
+features and label. For one model Spark computes them in two cheap passes: the
+means, then sums of products of the centred values (the textbook stable
+two-pass method; every aggregate is a plain sum that stays in generated code).
+Per group, one pass of ``covar_pop`` (which merges per-partition moments
+stably) avoids joining group means back to the rows. Either way the driver or
+an executor receives a p x p matrix whatever the number of rows. The
 small system is solved on the driver (or, per group, on the executors) for the
 minimum-norm solution: a feature that is constant gets coefficient 0 and exactly
 collinear features share the weight with the smallest Euclidean norm, which is
@@ -145,12 +148,39 @@ def min_norm_solve(cov: np.ndarray, cy: np.ndarray, tol: float = RANK_TOLERANCE)
     return beta
 
 
+def centred_moments(df: DataFrame, features: Sequence[str], label: str) -> dict:
+    """Counts, means and population covariances from a means pass and a centred-sums pass."""
+    p = len(features)
+    cols = [_x(f) for f in features]
+    y = _x(label)
+    complete = F.lit(True)
+    for c in (*features, label):
+        complete = complete & F.col(_q(c)).isNotNull()
+    first = df.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(complete, 1)).alias("n_complete"),
+        F.avg(y).alias("mean_y"),
+        *[F.avg(c).alias(f"mean_{i}") for i, c in enumerate(cols)],
+    ).collect()[0]
+    moments = first.asDict()
+    if first["n_rows"] == 0 or first["n_complete"] != first["n_rows"]:
+        return moments
+    centred = [c - F.lit(float(first[f"mean_{i}"])) for i, c in enumerate(cols)]
+    yc = y - F.lit(float(first["mean_y"]))
+    second = df.agg(
+        *[F.sum(centred[i] * yc).alias(f"cy_{i}") for i in range(p)],
+        *[F.sum(centred[i] * centred[j]).alias(f"c_{i}_{j}") for i in range(p) for j in range(i, p)],
+    ).collect()[0]
+    n = float(first["n_rows"])
+    moments.update({k: v / n for k, v in second.asDict().items()})
+    return moments
+
+
 def fit_linear(df: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Fit ordinary least squares with intercept on every row of ``df``."""
     features = tuple(features)
     require_columns(df, [*features, label], "training data")
-    row = df.agg(*moment_aggregates(features, label)).collect()[0]
-    intercept, beta = solve_moments(row, len(features))
+    intercept, beta = solve_moments(centred_moments(df, features, label), len(features))
     return LinearModel(features, intercept, tuple(float(b) for b in beta))
 
 

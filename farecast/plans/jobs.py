@@ -27,7 +27,7 @@ from farecast.plans import model as model_plan
 from farecast.plans import prepare as prep
 from farecast.plans import report
 from farecast.plans.run import RawInputs, run_all, summary_frame
-from farecast.session import scratch_dir
+from farecast.session import checkpoint_dir, scratch_dir
 from farecast.sources.parquet import read_complete_parquet, write_parquet
 from farecast.sources.versions import load_all_versions, save_version
 
@@ -188,9 +188,23 @@ def model_input_type_means(spark: SparkSession, folder: str) -> DataFrame:
 # Splits, models and metrics
 
 
+def model_input_columns(spark: SparkSession, folder: str, columns) -> DataFrame:
+    """A projection of the model input, written once to the checkpoint folder.
+
+    Jobs that pass over the model input several times (split, fit then score)
+    read this copy instead of repeating the joins; it also fixes the partitioning
+    the exact split's tie handling relies on, and survives lost executors.
+    """
+    checkpoint_dir(spark)
+    return model_input(spark, folder).select(*columns).checkpoint(eager=True)
+
+
+_MODEL_COLUMNS = ("review_id", *config.FEATURES, config.LABEL)
+
+
 def model_input_split(spark: SparkSession, folder: str) -> DataFrame:
     """Exact, repeatable 80/20 split of the model input."""
-    return model_plan.split_model_input(model_input(spark, folder))
+    return model_plan.split_model_input(model_input_columns(spark, folder, _MODEL_COLUMNS))
 
 
 def model_input_split_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,14 +218,14 @@ def model_input_approx_split(spark: SparkSession, folder: str) -> DataFrame:
     return approx_split(mi, config.TEST_SIZE, config.SEED).select("review_id", "split")
 
 
-def _fitted(spark: SparkSession, folder: str):
-    mi = model_input(spark, folder)
+def _fitted(spark: SparkSession, folder: str, extra=()):
+    mi = model_input_columns(spark, folder, (*_MODEL_COLUMNS, *extra))
     return mi, fit_linear(mi, config.FEATURES, config.LABEL)
 
 
 def price_model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """(term, coefficient) of the price model fitted on every model-input row."""
-    _, model = _fitted(spark, folder)
+    model = fit_linear(model_input(spark, folder), config.FEATURES, config.LABEL)
     return model.to_frame(spark)
 
 
@@ -245,7 +259,7 @@ def price_models_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_model_metrics_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of the single all-rows model per shuttle type."""
-    mi, model = _fitted(spark, folder)
+    mi, model = _fitted(spark, folder, extra=("shuttle_type",))
     return regression_metrics_by_group(predict(mi, model), "shuttle_type", config.LABEL)
 
 
@@ -264,7 +278,7 @@ def rewrite_cleaned_companies(spark: SparkSession, folder: str, out_dir: str | N
 def saved_model_versions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Save the all-rows price model as two versions; every (version, term) with the latest flagged."""
     root = _out(spark, out_dir, "models")
-    _, model = _fitted(spark, folder)
+    model = fit_linear(model_input(spark, folder), config.FEATURES, config.LABEL)
     table = model.to_frame(spark)
     save_version(table, root)
     save_version(table, root)

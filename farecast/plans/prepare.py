@@ -75,18 +75,33 @@ def _complete(df: DataFrame):
 
 
 def prepare_row_counts(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Rows surviving each preparation stage: (stage, n), repeats counted."""
+    """Rows surviving each preparation stage: (stage, n), repeats counted.
+
+    One pass over the reviews: companies are first reduced to one row per id
+    holding the number of listings and of complete listings, so the company join
+    adds counts instead of fanning rows out. A rated row contributes all of its
+    company's listings to ``joined`` and, when it is complete itself, its
+    company's complete listings to ``model_input``.
+    """
     spark = shuttles.sparkSession
+    per_company = companies.groupBy(F.col("id").alias("_cid")).agg(
+        F.count(F.lit(1)).alias("_listings"),
+        F.count(F.when(_complete(companies), 1)).alias("_complete_listings"),
+    )
     rated = rated_shuttles(shuttles, reviews)
-    joined = join_companies(rated, companies)
-    j = joined.agg(F.count(F.lit(1)).alias("joined"), F.count(F.when(_complete(joined), 1)).alias("model_input")).collect()[0]
+    counted = rated.join(per_company, rated["company_id"] == per_company["_cid"], "left")
+    totals = counted.agg(
+        F.count(F.lit(1)).alias("rated"),
+        F.coalesce(F.sum("_listings"), F.lit(0)).alias("joined"),
+        F.coalesce(F.sum(F.when(_complete(rated), F.col("_complete_listings"))), F.lit(0)).alias("model_input"),
+    ).collect()[0]
     counts = [
         ("companies", companies.count()),
         ("shuttles", shuttles.count()),
         ("reviews", reviews.count()),
-        ("rated_shuttles", rated.count()),
-        ("joined", j["joined"]),
-        ("model_input", j["model_input"]),
+        ("rated_shuttles", totals["rated"]),
+        ("joined", totals["joined"]),
+        ("model_input", totals["model_input"]),
     ]
     return spark.createDataFrame(counts, "stage string, n bigint")
 
