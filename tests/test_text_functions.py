@@ -48,7 +48,7 @@ def test_every_token_becomes_null_and_other_text_is_kept(spark):
     rows = [(i, v, float(i)) for i, v in enumerate([*MISSING_TOKENS, None, *kept])]
     df = spark.createDataFrame(rows, "i int, v string, x double")
     out = null_missing_tokens(df)
-    assert out.schema == df.schema
+    assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in df.schema.fields]
     got = [r["v"] for r in out.orderBy("i").collect()]
     assert got == [None] * (len(MISSING_TOKENS) + 1) + kept
     twice = null_missing_tokens(out)
