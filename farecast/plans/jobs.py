@@ -225,7 +225,7 @@ def _fitted(spark: SparkSession, folder: str, extra=()):
 
 def price_model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """(term, coefficient) of the price model fitted on every model-input row."""
-    model = fit_linear(model_input(spark, folder), config.FEATURES, config.LABEL)
+    _, model = _fitted(spark, folder)
     return model.to_frame(spark)
 
 
@@ -278,7 +278,7 @@ def rewrite_cleaned_companies(spark: SparkSession, folder: str, out_dir: str | N
 def saved_model_versions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Save the all-rows price model as two versions; every (version, term) with the latest flagged."""
     root = _out(spark, out_dir, "models")
-    model = fit_linear(model_input(spark, folder), config.FEATURES, config.LABEL)
+    _, model = _fitted(spark, folder)
     table = model.to_frame(spark)
     save_version(table, root)
     save_version(table, root)
@@ -367,3 +367,41 @@ def evaluate_latest(spark: SparkSession, folder: str, out_dir: str | None = None
     run_all(spark, RawInputs.from_folder(folder), base)
     stored = read_complete_parquet(spark, f"{base}/model_input")
     return model_plan.evaluate_latest(spark, stored, f"{base}/models")
+
+
+# Model diagnostics
+
+
+def price_residuals_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Per owning company: rows, mean residual (price - prediction), mean absolute and largest error.
+
+    Uses the price model fitted on all model-input rows; a company whose fleet
+    the model systematically over- or under-prices shows a mean residual far
+    from zero.
+    """
+    mi, model = _fitted(spark, folder, extra=("company_id",))
+    e = F.col(config.LABEL) - F.col("prediction")
+    return (
+        predict(mi, model)
+        .groupBy("company_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n"),
+            F.avg(e).alias("mean_residual"),
+            F.avg(F.abs(e)).alias("mae"),
+            F.max(F.abs(e)).alias("max_error"),
+        )
+    )
+
+
+def model_input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month of review submission: rows and the mean price and features.
+
+    Shows whether the training table shifts over the year (booleans as shares).
+    """
+    mi = model_input(spark, folder)
+    month = F.trunc(F.col("submitted_at"), "month").alias("month")
+    return mi.groupBy(month).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.avg(F.col(config.LABEL)).alias(config.LABEL),
+        *[F.avg(F.col(f).cast("double")).alias(f) for f in config.FEATURES],
+    )

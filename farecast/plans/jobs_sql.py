@@ -263,3 +263,15 @@ PRICE_MODEL_METRICS_BY_TYPE_SQL = (
     f"SELECT shuttle_type, {_METRICS} FROM "
     f"({_prediction_sql(PRICE_MODEL_COEFFICIENTS_SQL, MODEL_INPUT_SQL, ', s.shuttle_type')}) GROUP BY shuttle_type"
 )
+
+PRICE_RESIDUALS_BY_COMPANY_SQL = (
+    f"SELECT company_id, count(*) AS n, avg(price - prediction) AS mean_residual, "
+    f"avg(abs(price - prediction)) AS mae, max(abs(price - prediction)) AS max_error FROM "
+    f"({_prediction_sql(PRICE_MODEL_COEFFICIENTS_SQL, MODEL_INPUT_SQL, ', s.company_id')}) GROUP BY company_id"
+)
+
+MODEL_INPUT_DRIFT_SQL = f"""
+SELECT CAST(date_trunc('month', submitted_at) AS DATE) AS month, count(*) AS n, avg(price) AS price,
+       {', '.join(f'avg(CAST({f} AS DOUBLE)) AS {f}' for f in config.FEATURES)}
+FROM ({MODEL_INPUT_SQL}) GROUP BY 1
+"""

@@ -38,6 +38,8 @@ CASES = [
     (jobs.price_model_metrics_by_type, sql.PRICE_MODEL_METRICS_BY_TYPE_SQL),
     (jobs.rewrite_cleaned_companies, sql.CLEANED_COMPANIES_SQL),
     (jobs.run_reporting, sql.SHUTTLE_TYPE_CAPACITY_SQL),
+    (jobs.price_residuals_by_company, sql.PRICE_RESIDUALS_BY_COMPANY_SQL),
+    (jobs.model_input_drift, sql.MODEL_INPUT_DRIFT_SQL),
 ]
 
 
