@@ -45,23 +45,21 @@ def suffix_clashes(left: DataFrame, right: DataFrame, suffixes: tuple[str, str]
     return left, right, {"left": lmap, "right": rmap}
 
 
-def find_hot_keys(
-    df: DataFrame,
+def hot_keys_in_sample(
+    sampled: DataFrame,
     key: str,
+    fraction: float,
     hot_rows: int = DEFAULT_HOT_ROWS,
-    fraction: float = DEFAULT_SAMPLE_FRACTION,
-    seed: int = 17,
     max_keys: int = MAX_HOT_KEYS,
 ) -> list:
-    """Keys that a sample of ``df`` estimates to hold at least ``hot_rows`` rows.
+    """Keys of an already drawn ``fraction`` sample estimated to hold at least ``hot_rows`` rows.
 
-    Reads only the key column; the driver receives at most ``max_keys`` values.
+    The driver receives at most ``max_keys`` values, the most frequent first.
     """
     min_sampled = max(1, int(hot_rows * fraction))
     counts = (
-        df.select(F.col(_q(key)).alias("k"))
+        sampled.select(F.col(_q(key)).alias("k"))
         .where(F.col("k").isNotNull())
-        .sample(fraction=fraction, seed=seed)
         .groupBy("k")
         .count()
         .where(F.col("count") >= min_sampled)
@@ -71,6 +69,22 @@ def find_hot_keys(
     return [row["k"] for row in counts.collect()]
 
 
+def find_hot_keys(
+    df: DataFrame,
+    key: str,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    fraction: float = DEFAULT_SAMPLE_FRACTION,
+    seed: int = 17,
+    max_keys: int = MAX_HOT_KEYS,
+) -> list:
+    """Keys that a sample of ``df`` estimates to hold at least ``hot_rows`` rows.
+
+    Reads only the key column; the driver receives at most ``max_keys`` values.
+    """
+    sampled = df.select(F.col(_q(key))).sample(fraction=fraction, seed=seed)
+    return hot_keys_in_sample(sampled, key, fraction, hot_rows, max_keys)
+
+
 def _equi(lcol: Column, rcol: Column, null_safe: bool) -> Column:
     return lcol.eqNullSafe(rcol) if null_safe else lcol == rcol
 
@@ -97,12 +111,14 @@ def inner_join(
     skewed: Literal["left", "right"] | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
+    hot_keys: list | None = None,
 ) -> DataFrame:
     """Inner equi-join keeping both key columns: left's columns, then right's.
 
     Columns present on both sides get ``suffixes``. Null keys match nothing unless
     ``null_safe``. When ``skewed`` names the side that may hold hot keys, those
-    keys are joined by broadcasting the other side's (size-checked) rows.
+    keys (``hot_keys``, or found by sampling that side) are joined by
+    broadcasting the other side's size-checked rows.
     """
     for side, df, key in (("left", left, left_on), ("right", right, right_on)):
         if key not in df.columns:
@@ -116,7 +132,7 @@ def inner_join(
     big, big_on, small, small_on = (
         (left, left_on, right, right_on) if skewed == "left" else (right, right_on, left, left_on)
     )
-    hot = find_hot_keys(big, big_on, hot_rows=hot_rows, fraction=sample_fraction)
+    hot = hot_keys if hot_keys is not None else find_hot_keys(big, big_on, hot_rows=hot_rows, fraction=sample_fraction)
     if not hot:
         return _plain_join(left, right, left_on, right_on, null_safe)
     small_hot = small.where(F.col(_q(small_on)).isin(hot))

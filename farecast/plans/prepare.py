@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from farecast import config
 from farecast.functions.text import null_missing_tokens
 from farecast.operators.clean import drop_incomplete, preprocess_companies, preprocess_shuttles
-from farecast.operators.joins import inner_join
+from farecast.operators.joins import DEFAULT_HOT_ROWS, DEFAULT_SAMPLE_FRACTION, hot_keys_in_sample, inner_join
 from farecast.operators.validate import check_input_columns, require_columns
 from farecast.sources.parquet import read_complete_parquet, write_parquet
 
@@ -53,14 +53,39 @@ def rated_shuttles(shuttles: DataFrame, reviews: DataFrame) -> DataFrame:
     return join_reviews(shuttles, reviews).drop("id")
 
 
-def join_companies(rated: DataFrame, companies: DataFrame) -> DataFrame:
-    """Rated shuttle rows joined to every listing of their owning company."""
+def hot_company_ids(
+    shuttles: DataFrame,
+    reviews: DataFrame,
+    fraction: float = DEFAULT_SAMPLE_FRACTION,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> list:
+    """Company ids estimated to own a large share of the rated rows.
+
+    A company's share of the rated rows is the share of reviews of its
+    shuttles, so a small sample of review keys is joined to the shuttles' two
+    key columns and counted per company. Reads only key columns.
+    """
+    sampled = reviews.select("shuttle_id").where(F.col("shuttle_id").isNotNull()).sample(fraction=fraction, seed=23)
+    owners = shuttles.select(F.col("id").alias("shuttle_id"), "company_id")
+    return hot_keys_in_sample(sampled.join(owners, "shuttle_id"), "company_id", fraction, hot_rows)
+
+
+def join_companies(rated: DataFrame, companies: DataFrame, hot_ids: list | None = None) -> DataFrame:
+    """Rated shuttle rows joined to every listing of their owning company.
+
+    With ``hot_ids`` (see :func:`hot_company_ids`) the rows of those companies
+    are joined against a broadcast of their listings; the rest take the
+    ordinary join, where adaptive execution splits any remaining skew.
+    """
+    if hot_ids:
+        return inner_join(rated, companies, "company_id", "id", skewed="left", hot_keys=hot_ids)
     return inner_join(rated, companies, "company_id", "id")
 
 
 def model_input_table(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
     """The price-model training table from cleaned shuttles, cleaned companies and raw reviews."""
-    return drop_incomplete(join_companies(rated_shuttles(shuttles, reviews), companies))
+    hot = None if reviews.isStreaming else hot_company_ids(shuttles, reviews)
+    return drop_incomplete(join_companies(rated_shuttles(shuttles, reviews), companies, hot))
 
 
 def _complete(df: DataFrame):

@@ -63,3 +63,19 @@ def test_split_join_plan_broadcasts_only_the_hot_rows(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "CartesianProduct" not in plan
+
+
+def test_given_hot_keys_are_split_off_exactly(spark):
+    dim, fact = _skewed(spark)
+    plain = sorted(inner_join(fact, dim, "sid", "id").collect())
+    given = inner_join(fact, dim, "sid", "id", skewed="left", hot_keys=[0, 3])
+    assert sorted(given.collect()) == plain
+
+
+def test_hot_company_ids_come_from_the_review_sample(spark):
+    from farecast.plans.prepare import hot_company_ids
+
+    shuttles = spark.createDataFrame([(s, 100 + s % 2) for s in range(10)], "id long, company_id long")
+    reviews = spark.createDataFrame([(i, 0 if i < 5000 else i % 10) for i in range(6000)], "review_id long, shuttle_id long")
+    assert hot_company_ids(shuttles, reviews, fraction=1.0, hot_rows=2000) == [100]
+    assert hot_company_ids(shuttles, reviews, fraction=1.0, hot_rows=10000) == []
