@@ -12,14 +12,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Session settings the jobs rely on: UTC timestamps and adaptive execution with
-# partition coalescing and skew-join splitting.
+# Session settings the jobs rely on: UTC timestamps, adaptive execution with
+# partition coalescing and skew-join splitting, Arrow transfers, and removal of
+# checkpoint files once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
