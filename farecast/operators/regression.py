@@ -30,6 +30,10 @@ INTERCEPT = "intercept"
 # Relative eigenvalue of the feature correlation matrix below which a direction
 # counts as exactly collinear.
 RANK_TOLERANCE = 1e-10
+# A feature whose standard deviation is below this fraction of its mean's size
+# is constant up to rounding (a mean of repeated 0.1 values can be off by one
+# unit in the last place) and gets coefficient 0.
+CONSTANT_TOLERANCE = 1e-10
 
 COEFFICIENT_SCHEMA = T.StructType(
     [T.StructField("term", T.StringType(), False), T.StructField("coefficient", T.DoubleType(), True)]
@@ -115,13 +119,16 @@ def solve_moments(row, p: int) -> tuple[float, np.ndarray]:
             cov[i, j] = cov[j, i] = row[f"c_{i}_{j}"]
     cy = np.array([row[f"cy_{i}"] for i in range(p)], dtype=float)
     means = np.array([row[f"mean_{i}"] for i in range(p)], dtype=float)
-    beta = min_norm_solve(cov, cy)
+    beta = min_norm_solve(cov, cy, means=means)
     return float(row["mean_y"] - beta @ means), beta
 
 
-def min_norm_solve(cov: np.ndarray, cy: np.ndarray, tol: float = RANK_TOLERANCE) -> np.ndarray:
+def min_norm_solve(
+    cov: np.ndarray, cy: np.ndarray, tol: float = RANK_TOLERANCE, means: np.ndarray | None = None
+) -> np.ndarray:
     """Minimum-norm solution of cov @ beta = cy for a covariance matrix.
 
+    Features with no variance (up to rounding, judged against ``means``) get 0.
     Rank is decided on the correlation matrix, which does not depend on the
     features' units; the minimum norm is then taken in the original units by
     removing the null-space component.
@@ -129,7 +136,8 @@ def min_norm_solve(cov: np.ndarray, cy: np.ndarray, tol: float = RANK_TOLERANCE)
     p = cov.shape[0]
     beta = np.zeros(p)
     var = np.diag(cov)
-    active = np.flatnonzero(var > 0)
+    floor = (CONSTANT_TOLERANCE * np.abs(means)) ** 2 if means is not None else np.zeros(p)
+    active = np.flatnonzero(var > floor)
     if active.size == 0:
         return beta
     ca, ya = cov[np.ix_(active, active)], cy[active]

@@ -111,3 +111,22 @@ def test_model_round_trips_through_its_table(spark):
     model = LinearModel(("a", "b"), 1.5, (2.0, -3.0))
     back = LinearModel.from_frame(model.to_frame(spark))
     assert back == model
+
+
+def test_rounding_noise_variance_counts_as_constant():
+    cov = np.array([[1.9e-34, 1e-18], [1e-18, 4.0]])
+    cy = np.array([3e-18, 12.0])
+    assert min_norm_solve(cov, cy, means=np.array([0.1, 4.0])).tolist() == [0.0, 3.0]
+
+
+def test_constant_feature_with_inexact_mean_gets_zero(spark):
+    rows = [(0.1, float(a), 3.0 * a + 2.0 + (0.5 if a % 2 else -0.5)) for a in range(1, 11)]
+    df = spark.createDataFrame(rows, "c double, a double, y double").coalesce(1)
+    assert df.selectExpr("avg(c)").first()[0] != 0.1
+    model = fit_linear(df, ["c", "a"], "y")
+    assert model.coefficients[0] == 0.0
+    design = np.column_stack([np.ones(10), [r[1] for r in rows]])
+    expected = np.linalg.lstsq(design, [r[2] for r in rows], rcond=None)[0]
+    assert [model.intercept, model.coefficients[1]] == pytest.approx(expected.tolist(), rel=1e-9)
+    groups = fit_linear_by_group(df.selectExpr("'g' AS g", "*"), "g", ["c", "a"], "y").collect()
+    assert {r["term"]: r["coefficient"] for r in groups}["c"] == 0.0
