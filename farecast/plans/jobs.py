@@ -354,17 +354,17 @@ def run_pricing_job(spark: SparkSession, folder: str, out_dir: str | None = None
 
 
 def score_latest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Run the job, then price every model-input row with the latest complete model version."""
+    """Prepare and model, then price every model-input row with the latest complete model version."""
     base = _out(spark, out_dir, "score")
-    run_all(spark, RawInputs.from_folder(folder), base)
+    run_all(spark, RawInputs.from_folder(folder), base, stop_after="model")
     stored = read_complete_parquet(spark, f"{base}/model_input")
     return model_plan.score_with_latest(spark, stored, f"{base}/models")
 
 
 def evaluate_latest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Run the job, then evaluate the latest complete model version on the whole model input."""
+    """Prepare and model, then evaluate the latest complete model version on the whole model input."""
     base = _out(spark, out_dir, "evaluate")
-    run_all(spark, RawInputs.from_folder(folder), base)
+    run_all(spark, RawInputs.from_folder(folder), base, stop_after="model")
     stored = read_complete_parquet(spark, f"{base}/model_input")
     return model_plan.evaluate_latest(spark, stored, f"{base}/models")
 

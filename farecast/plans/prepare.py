@@ -108,7 +108,6 @@ def prepare_row_counts(shuttles: DataFrame, companies: DataFrame, reviews: DataF
     company's listings to ``joined`` and, when it is complete itself, its
     company's complete listings to ``model_input``.
     """
-    spark = shuttles.sparkSession
     per_company = companies.groupBy(F.col("id").alias("_cid")).agg(
         F.count(F.lit(1)).alias("_listings"),
         F.count(F.when(_complete(companies), 1)).alias("_complete_listings"),
@@ -116,19 +115,22 @@ def prepare_row_counts(shuttles: DataFrame, companies: DataFrame, reviews: DataF
     rated = rated_shuttles(shuttles, reviews)
     counted = rated.join(per_company, rated["company_id"] == per_company["_cid"], "left")
     totals = counted.agg(
-        F.count(F.lit(1)).alias("rated"),
+        F.count(F.lit(1)).alias("rated_shuttles"),
         F.coalesce(F.sum("_listings"), F.lit(0)).alias("joined"),
         F.coalesce(F.sum(F.when(_complete(rated), F.col("_complete_listings"))), F.lit(0)).alias("model_input"),
-    ).collect()[0]
-    counts = [
-        ("companies", companies.count()),
-        ("shuttles", shuttles.count()),
-        ("reviews", reviews.count()),
-        ("rated_shuttles", totals["rated"]),
-        ("joined", totals["joined"]),
-        ("model_input", totals["model_input"]),
+    )
+    stages = F.explode(
+        F.array(*[F.struct(F.lit(name).alias("stage"), F.col(name).cast("bigint").alias("n")) for name in totals.columns])
+    )
+    parts = [
+        table.agg(F.count(F.lit(1)).cast("bigint").alias("n")).select(F.lit(name).alias("stage"), "n")
+        for name, table in (("companies", companies), ("shuttles", shuttles), ("reviews", reviews))
     ]
-    return spark.createDataFrame(counts, "stage string, n bigint")
+    parts.append(totals.select(stages.alias("s")).select("s.stage", "s.n"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def read_raw_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -22,3 +22,29 @@ def test_capacity_plan_uses_partial_aggregation(spark, sf001):
     plan = _plan(jobs.shuttle_type_capacity(spark, sf001))
     assert "partial_avg" in plan
     assert "IsNotNull(shuttle_type)" in plan or "isnotnull(shuttle_type" in plan
+
+
+def test_exact_split_needs_no_window_or_global_sort(spark, sf001):
+    from farecast.plans import model as model_plan
+
+    stored = jobs.stored_model_input(spark, sf001)
+    plan = _plan(model_plan.split_model_input(stored))
+    assert "Window" not in plan and "Sort " not in plan and "CartesianProduct" not in plan
+
+
+def test_forced_hot_key_split_unions_a_broadcast_join(spark, sf001):
+    from farecast.operators.joins import inner_join
+
+    shuttles, _, reviews = jobs._cleaned(spark, sf001)
+    joined = inner_join(shuttles, reviews, "id", "shuttle_id", skewed="right", hot_rows=1000, sample_fraction=0.5)
+    plan = _plan(joined)
+    assert "Union" in plan and "BroadcastHashJoin" in plan
+
+
+def test_latest_model_scoring_runs_from_the_saved_version(spark, sf001, tmp):
+    scored = jobs.score_latest(spark, sf001, f"{tmp}/score")
+    rows = scored.collect()
+    assert len({r["version"] for r in rows}) == 1
+    assert len(rows) == jobs.model_input(spark, sf001).count()
+    summary = jobs.evaluate_latest(spark, sf001, f"{tmp}/eval").collect()[0]
+    assert summary["n"] == len(rows) and 0 < summary["r2_score"] < 1
