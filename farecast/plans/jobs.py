@@ -7,6 +7,8 @@ without one they use a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ from farecast.session import checkpoint_dir, scratch_dir
 from farecast.sources.parquet import read_complete_parquet, write_parquet
 from farecast.sources.versions import load_all_versions, save_version
 
+log = logging.getLogger(__name__)
+
 
 def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prep.read_raw_parquet(spark, f"{folder.rstrip('/')}/{name}.parquet", config.RAW_SCHEMAS[name])
@@ -236,8 +240,11 @@ def price_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """n, r2_score, mae and max_error of the all-rows model on all rows."""
-    return regression_metrics(price_predictions(spark, folder), config.LABEL)
+    """n, r2_score, mae and max_error of the all-rows model on all rows; logs the R squared."""
+    metrics = regression_metrics(price_predictions(spark, folder), config.LABEL)
+    row = metrics.collect()[0]
+    log.info("Model has a coefficient R^2 of %.3f on %d rows.", row["r2_score"], row["n"])
+    return spark.createDataFrame([row], metrics.schema)
 
 
 def price_model_r2(spark: SparkSession, folder: str) -> DataFrame:
