@@ -17,10 +17,6 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def read_complete_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet folder only if its write finished."""
     if not fs.is_complete(spark, path):

@@ -49,6 +49,7 @@ def test_csv_quotes_line_breaks_and_missing_tokens(spark, tmp):
 
 
 def test_csv_field_that_does_not_fit_fails(spark, tmp):
+    # A deliberately malformed file, made up for the test.
     _write(f"{tmp}/bad/a.csv", "id,note,score\nx,a,1\n")
     with pytest.raises(Exception, match="(?i)malformed"):
         read_csv(spark, f"{tmp}/bad", SCHEMA).collect()
@@ -72,6 +73,7 @@ def test_workbooks_first_sheet_only_into_one_table(spark, tmp):
 
 
 def test_workbook_without_a_named_column_fails(spark, tmp):
+    # A workbook missing a column on purpose, made up for the test.
     os.makedirs(f"{tmp}/wb2")
     with open(f"{tmp}/wb2/x.xlsx", "wb") as f:
         f.write(workbook(["id", "note"], [[1, "a"]]))
@@ -88,6 +90,7 @@ def test_parquet_overwrite_keeps_one_copy(spark, tmp):
 
 
 def test_incomplete_parquet_is_not_read(spark, tmp):
+    # A fake half-written part file, made up for the test.
     fs.write_text(spark, f"{tmp}/half/part-0.parquet", "partial")
     with pytest.raises(FileNotFoundError):
         read_complete_parquet(spark, f"{tmp}/half")

@@ -15,6 +15,7 @@ SHUTTLE_NAMES = [f.name for f in config.SHUTTLES_SCHEMA.fields]
 
 
 def _shuttle(i, kind, company, price="$1,000.00"):
+    """A made-up raw shuttle row for the tests."""
     return [i, "Port", kind, "Ion", "V", 2.0, 4 + i % 5, "strict", 3.0, "t" if i % 2 else "f", "f", price, company]
 
 

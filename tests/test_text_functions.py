@@ -26,6 +26,7 @@ def test_percentage_divides_rather_than_multiplies(spark):
     assert _values(spark, ["57%"], parse_percentage) == [57 / 100]
 
 
+# Malformed ratings and prices below are made up for the tests.
 @pytest.mark.parametrize("bad", ["abc", "%", "1d", "1_000", "12 %x"])
 def test_percentage_that_is_not_a_number_fails(spark, bad):
     with pytest.raises(PySparkException, match="not a number"):
