@@ -109,3 +109,36 @@ def test_hot_key_paths_leave_the_model_input_unchanged(spark, sf001):
     plain = jobs.model_input(spark, sf001)
     assert forced.columns == plain.columns
     assert forced.exceptAll(plain).count() == 0 and plain.exceptAll(forced).count() == 0
+
+
+ODD_CASES = [
+    (jobs.model_input, sql.MODEL_INPUT_SQL),
+    (jobs.preparation_row_counts, sql.PREPARATION_ROW_COUNTS_SQL),
+    (jobs.shuttle_type_means, sql.SHUTTLE_TYPE_MEANS_SQL),
+    (jobs.cleaned_companies, sql.CLEANED_COMPANIES_SQL),
+    (jobs.complete_reviews, sql.COMPLETE_REVIEWS_SQL),
+    (jobs.label_cross_counts, sql.LABEL_CROSS_COUNTS_SQL),
+    (jobs.price_model_coefficients, sql.PRICE_MODEL_COEFFICIENTS_SQL),
+    (jobs.model_input_split_sizes, sql.MODEL_INPUT_SPLIT_SIZES_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def odd(data_root):
+    import os
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    con = duckdb.connect()
+    for t in ("companies", "shuttles", "reviews", "labels"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return folder, con
+
+
+@pytest.mark.parametrize("job,query", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_tables(spark, odd, job, query):
+    folder, con = odd
+    got = sorted((_norm(tuple(r)) for r in job(spark, folder).collect()), key=repr)
+    want = sorted((_norm(r) for r in con.sql(query).fetchall()), key=repr)
+    assert got == want
