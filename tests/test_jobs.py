@@ -142,3 +142,18 @@ def test_job_matches_reference_sql_on_odd_tables(spark, odd, job, query):
     got = sorted((_norm(tuple(r)) for r in job(spark, folder).collect()), key=repr)
     want = sorted((_norm(r) for r in con.sql(query).fetchall()), key=repr)
     assert got == want
+
+
+def test_saved_capacity_report_keeps_report_positions(spark, sf001, tmp):
+    from farecast.sources.versions import list_versions, load_version
+
+    jobs.run_reporting(spark, sf001, f"{tmp}/rep")
+    root = f"{tmp}/rep/reports"
+    for name in ("shuttle_group_means", "capacity_by_type", "confusion_matrix"):
+        assert len(list_versions(spark, f"{root}/{name}")) == 1
+    _, saved = load_version(spark, f"{root}/capacity_by_type")
+    rows = sorted(saved.collect(), key=lambda r: r["position"])
+    assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+    assert [r["shuttle_type"] for r in rows] == sorted(r["shuttle_type"] for r in rows)
+    _, matrix = load_version(spark, f"{root}/confusion_matrix")
+    assert sorted(tuple(r) for r in matrix.collect()) == [(0, 2, 3), (1, 3, 3)]
