@@ -36,11 +36,11 @@ FAMILY_SHINGLES = 4_000_000  # of all members together; a larger family is divid
 SETS = "doc_id long, n_shingles long, print long, shingles binary"
 
 
-def shingle_sets(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
+def shingle_sets(docs: DataFrame, width: int = SHINGLE, with_sets: bool = True) -> DataFrame:
     """Each text's set of distinct word shingles, as sorted 64-bit hashes, and a fingerprint of the set.
 
     A-Z count as a-z. A text of fewer words than `width` is one shingle; without words,
-    null included, the set is empty.
+    null included, the set is empty. With `with_sets` off, the sets themselves stay null.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,6 +65,9 @@ def shingle_sets(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
                 bounds = np.searchsorted(owner, np.arange(rows.num_rows + 1))
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(11)))])
                 prints = (sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
+                if not with_sets:
+                    yield pa.RecordBatch.from_arrays([column(rows, "doc_id"), pa.array(np.diff(bounds)), pa.array(prints), pa.nulls(rows.num_rows, pa.binary())], ["doc_id", "n_shingles", "print", "shingles"])
+                    continue
                 sets = pa.Array.from_buffers(pa.large_binary(), rows.num_rows, [None, pa.py_buffer(bounds * 8), pa.py_buffer(hashes)])
                 yield pa.RecordBatch.from_arrays([column(rows, "doc_id"), pa.array(np.diff(bounds)), pa.array(prints), sets.cast(pa.binary())], ["doc_id", "n_shingles", "print", "shingles"])
 
@@ -80,7 +83,12 @@ def size_classes(percent: int, most: int) -> np.ndarray:
 
 
 def candidate_links(sets: DataFrame, percent: int, parts: int) -> DataFrame:
-    """Links a, b that connect all sets with an equal part: each to the smallest id that has it."""
+    """Links a, b that connect all sets with an equal part: each to the smallest id that has it.
+
+    A task first links its own texts, and sends only one of them on for each part. So a
+    part that very many texts share reaches the receiving task a few times per sender. The
+    links found early travel along in rows with a negative part.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,11 +97,11 @@ def candidate_links(sets: DataFrame, percent: int, parts: int) -> DataFrame:
                 continue
             ends = size_classes(percent, int(sizes.max()))
             kinds = np.searchsorted(ends, sizes, "right")
-            keys, owners = [], []
+            keys, owners, held = [], [], 0
             for row, packed in enumerate(batch["shingles"].to_pylist()):
                 hashes = np.frombuffer(packed, np.uint64)
                 spread = mix(hashes)
-                for kind in (kinds[row], kinds[row] + 1):
+                for kind in (kinds[row], kinds[row] + 1) if len(hashes) else ():
                     largest = ends[kind] if kind < len(ends) else ends[-1] * 100 // percent + 1
                     # Linked sets of up to `largest` shingles differ in at most this many.
                     pieces = int(largest - 1) * (100 - percent) // percent + 1
@@ -101,27 +109,41 @@ def candidate_links(sets: DataFrame, percent: int, parts: int) -> DataFrame:
                     np.add.at(sums, (hashes % np.uint64(pieces)).astype(np.int64), spread)
                     keys.append(mix(sums + mix(np.arange(pieces, dtype=np.uint64) * np.uint64(4099) + np.uint64(kind))))
                     owners.append(np.full(pieces, ids[row]))
-                if len(keys) >= 1024 or row == len(sizes) - 1:
-                    yield exchange.pack(np.concatenate(keys), np.concatenate(owners), parts)
-                    keys, owners = [], []
+                    held += pieces
+                if keys and (held >= 1 << 18 or row == len(sizes) - 1):
+                    all_keys, all_ids = np.concatenate(keys), np.concatenate(owners)
+                    links, first = _stars(all_keys, all_ids)
+                    yield exchange.pack(all_keys[first], all_ids[first], parts)
+                    yield pa.RecordBatch.from_arrays([pa.array([-1 - int(ids[row]) % parts]), pa.array([links[0].tobytes()]), pa.array([links[1].tobytes()])], ["part", "keys", "ids"])
+                    keys, owners, held = [], [], 0
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(k, i) for b in batches for k, i in zip(b["keys"].to_pylist(), b["ids"].to_pylist())]
-        keys = np.frombuffer(b"".join(k for k, _ in rows), np.uint64)
-        ids = np.frombuffer(b"".join(i for _, i in rows), np.int64)
-        if not len(keys):
-            return
-        order = np.argsort(keys, kind="stable")
-        keys, ids = keys[order], ids[order]
-        starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] ^ np.uint64(1)))
-        least = np.repeat(np.minimum.reduceat(ids, starts), np.diff(starts, append=len(keys)))
-        links = np.unique(np.stack([ids, least])[:, ids != least], axis=1)
+        keys, ids, known = [], [], [np.zeros((2, 0), np.int64)]
+        for batch in batches:
+            for part, a, b in zip(*(c.to_pylist() for c in batch.columns)):
+                if part < 0:
+                    known.append(np.stack([np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)]))
+                else:
+                    keys.append(np.frombuffer(a, np.uint64))
+                    ids.append(np.frombuffer(b, np.int64))
+        if keys:
+            known.append(_stars(np.concatenate(keys), np.concatenate(ids))[0])
+        links = np.unique(np.concatenate(known, axis=1), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
     packed = sets.select("doc_id", "n_shingles", "shingles").mapInArrow(emit, exchange.PACKED)
     return packed.repartition(parts, "part").mapInArrow(meet, "a long, b long").distinct()
 
 
+def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links from ids to the smallest id with the same key, and where each key's smallest id is."""
+    order = np.lexsort((ids, keys))
+    starts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] ^ np.uint64(1)))
+    least = np.repeat(ids[order[starts]], np.diff(starts, append=len(keys)))
+    other = ids[order] != least
+    return np.unique(np.stack([ids[order][other], least[other]]), axis=1), order[starts]
+
+
 def linked(common: np.ndarray, sizes: np.ndarray, size: int, percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes + size - common)
 
@@ -230,12 +252,13 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     """
     checkpoint_dir(docs.sparkSession)
     parts = max(6, exchange.text_size(docs) // exchange.PART_BYTES)
-    sets = shingle_sets(docs, width).checkpoint()
-    sizes = sets.select("doc_id", "n_shingles", "print")
+    sizes = shingle_sets(docs, width, with_sets=False).drop("shingles").checkpoint()
     classes = sizes.where("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("doc_id").alias("class_id"))
-    first = sets.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    families = connected_components(candidate_links(first, percent, parts))
-    members = sets.join(families.select(F.col("id").alias("doc_id"), F.col("component").alias("family")), "doc_id").select("family", "doc_id", "n_shingles", "shingles")
+    families = connected_components(candidate_links(shingle_sets(docs, width), percent, parts))
+    members = classes.join(families, F.col("class_id") == F.col("id")).select(F.col("class_id").alias("doc_id"), F.col("component").alias("family"))
+    members = members.join(members.groupBy("family").count().where("count > 1"), "family", "left_semi").checkpoint()
+    texts = docs.select("doc_id", "text").join(members, "doc_id", "left_semi")
+    members = shingle_sets(texts, width).join(members, "doc_id").select("family", "doc_id", "n_shingles", "shingles").checkpoint()
     groups = connected_components(exact_links(members, percent)).withColumnRenamed("id", "class_id")
     placed = sizes.join(classes, ["n_shingles", "print"], "left").join(groups, "class_id", "left")
     return placed.select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
