@@ -61,14 +61,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(table: pa.Table | pa.RecordBatch, column: str = "text") -> Iterator[pa.Table]:
-    """The rows in pieces of about SLICE_BYTES of text, so that work arrays stay small."""
+def slices(table: pa.Table | pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.Table]:
+    """The rows in pieces of about `size` bytes of text, so that work arrays stay small."""
     batches = [table] if isinstance(table, pa.RecordBatch) else table.to_batches()
     for batch in batches:
         _, bounds = text_bytes(batch[column])
         start = 0
         while start < batch.num_rows:
-            stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES, "right")) - 1)
+            stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
             yield pa.Table.from_batches([batch.slice(start, stop - start)])
             start = stop
 
