@@ -116,15 +116,15 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.margins(inputs) / self.temperature, -30, 30)))
 
 
-def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, Network] | None:
-    """Word vectors and network from rows of text and quality (0 or 1); None without any such row.
+def fit_quality(labelled: DataFrame) -> tuple[np.ndarray, Network] | None:
+    """Word vectors and network from rows of doc_id, text and quality (0 or 1); None without any such row.
 
-    At most `sample` whole texts are used, chosen by hash and the same on every run.
+    All rows come to the driver: the caller bounds their number.
     """
-    rows = labelled.where("quality in (0, 1) and text is not null").select("text", F.col("quality").cast("int").alias("quality"))
-    drawn = rows.orderBy(F.xxhash64("text"), "quality").limit(sample).toArrow()
+    drawn = labelled.where("quality in (0, 1) and text is not null").select("doc_id", "text", F.col("quality").cast("int").alias("quality")).toArrow()
     if not drawn.num_rows:
         return None
+    drawn = drawn.sort_by([("doc_id", "ascending"), ("quality", "ascending")])
     parts = [term_counts(piece) for piece in slices(drawn.combine_chunks())]
     vectors = word_vectors([(terms, owner) for _, terms, owner in parts])
     inputs = np.concatenate([pooled(counts, vectors) for counts, _, _ in parts])
@@ -152,10 +152,15 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Network] | None:
-    """The model that the labels of documents outside the held-out third give."""
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return fit_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+def quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, Network] | None:
+    """The model that the labels of documents outside the held-out third give.
+
+    At most `sample` labels are used, chosen by a hash of their document. They are sent to
+    the texts, so no text is shuffled.
+    """
+    known = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    drawn = known.orderBy(F.xxhash64("doc_id"), "quality").limit(sample)
+    return fit_quality(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
