@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farecast.llm.words import mix, slices
+from farecast.llm.words import SLICE_BYTES, mix, slices
 
 BLOCK_BYTES = 8 << 20  # text in a block, the unit that is matched with its answers
 PART_BYTES = 32 << 20  # text whose keys one receiving part gets
@@ -70,12 +70,12 @@ def pack(keys: np.ndarray, ids: np.ndarray, parts: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], kind) for n, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))], ["part", "keys", "ids"])
 
 
-def packed_keys(docs: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], parts: int) -> DataFrame:
+def packed_keys(docs: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], parts: int, size: int = SLICE_BYTES) -> DataFrame:
     """Packed keys of all texts; `keys_of` gives the keys of a few rows and the row of each."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, size=size):
                 keys, at = keys_of(rows)
                 yield pack(keys, rows["doc_id"].to_numpy()[at], parts)
 
@@ -106,12 +106,12 @@ def marks(packed: DataFrame, parts: int, blocks: int, later: bool) -> DataFrame:
     return packed.repartition(parts, "part").mapInArrow(judge, MARKS)
 
 
-def with_marks(docs: DataFrame, answers: DataFrame, blocks: int, work: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+def with_marks(docs: DataFrame, answers: DataFrame, blocks: int, work: Callable[[pa.Table, np.ndarray], pa.Table], schema: str, size: int = SLICE_BYTES) -> DataFrame:
     """Apply `work` to each few rows of text together with the sorted marks of their block."""
 
     def each(texts: pa.Table, answers: pa.Table) -> pa.Table:
         found = np.unique(np.frombuffer(b"".join(answers["marks"].to_pylist()), np.uint64))
-        return pa.concat_tables([work(rows, found) for rows in slices(texts)])
+        return pa.concat_tables([work(rows, found) for rows in slices(texts, size=size)])
 
     empty = work(pa.table({"doc_id": pa.array([], pa.int64()), "text": pa.array([], pa.string())}), np.zeros(0, np.uint64))
 
