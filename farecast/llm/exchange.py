@@ -59,39 +59,40 @@ def by_part(parts: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list
         yield int(parts[start]), [c[start:stop] for c in columns]
 
 
-def pack(keys: np.ndarray, ids: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One row per receiving part with the distinct pairs of key and id that it gets."""
+def pack(keys: np.ndarray, ids: np.ndarray, parts: int, width: int = 8) -> pa.RecordBatch:
+    """One row per receiving part with the distinct pairs of key and id that it gets; keys fill `width` bytes."""
     order = np.lexsort((keys, ids))
     keys, ids = keys[order], ids[order]
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
     keys, ids = keys[new], ids[new]
-    rows = [(p, k.tobytes(), i.tobytes()) for p, (k, i) in by_part((keys % np.uint64(parts)).astype(np.int64), keys, ids)] if len(keys) else []
+    rows = [(p, k.view(np.uint8).reshape(-1, 8)[:, :width].tobytes(), i.tobytes()) for p, (k, i) in by_part((keys % np.uint64(parts)).astype(np.int64), keys, ids)] if len(keys) else []
     return pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], kind) for n, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))], ["part", "keys", "ids"])
 
 
-def packed_keys(docs: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], parts: int, size: int = SLICE_BYTES) -> DataFrame:
+def packed_keys(docs: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], parts: int, size: int = SLICE_BYTES, width: int = 8) -> DataFrame:
     """Packed keys of all texts; `keys_of` gives the keys of a few rows and the row of each."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, size=size):
                 keys, at = keys_of(rows)
-                yield pack(keys, rows["doc_id"].to_numpy()[at], parts)
+                yield pack(keys, rows["doc_id"].to_numpy()[at], parts, width)
 
     return docs.select("doc_id", "text").mapInArrow(emit, PACKED)
 
 
-def marks(packed: DataFrame, parts: int, blocks: int, later: bool) -> DataFrame:
+def marks(packed: DataFrame, parts: int, blocks: int, later: bool, width: int = 8) -> DataFrame:
     """Marks of the keys that several documents have, for each of them, or with `later` for all but the one with the smallest id."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(k, i) for b in batches for k, i in zip(b["keys"].to_pylist(), b["ids"].to_pylist())]
         if not rows:
             return
-        keys = np.frombuffer(b"".join(k for k, _ in rows), np.uint64)
+        packed = np.frombuffer(b"".join(k for k, _ in rows), np.uint8).reshape(-1, width)
+        keys = np.pad(packed, ((0, 0), (0, 8 - width))).view(np.uint64).ravel()
         ids = np.frombuffer(b"".join(i for _, i in rows), np.int64)
-        del rows
+        del rows, packed
         order = np.argsort(keys, kind="stable")
         keys, ids = keys[order], ids[order]
         starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] ^ np.uint64(1)))

@@ -21,7 +21,8 @@ from farecast.llm import exchange
 from farecast.llm.words import _BASE, _BYTE_VALUES, column, mix, powers, text_bytes
 
 WINDOW = 50
-GRAM = 26
+GRAM = 32
+KEY_BYTES = 6  # of a filter key; two keys that fall together only add candidates
 SLICE = 1 << 19  # bytes of text handled at a time
 DIGEST = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 STRETCHES = "part long, keys binary, ids binary, sizes binary, bytes binary"
@@ -164,7 +165,7 @@ def runs_of(rows: pa.Table) -> Runs:
     last = whole.copy()
     last[:-1] &= ~whole[1:] | new[1:]
     starts, stops = np.flatnonzero(new), np.flatnonzero(last) + 1
-    return Runs(data, bounds, starts, stops, owner[starts], least[starts], _prints(sums, starts, stops + WINDOW - 1), sums)
+    return Runs(data, bounds, starts, stops, owner[starts], least[starts] & np.uint64((1 << 8 * KEY_BYTES) - 1), _prints(sums, starts, stops + WINDOW - 1), sums)
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -172,6 +173,26 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return data[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
+def _with_common_windows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Which of the asked stretches seem to share a window with another one of their key; the rest need no sorting."""
+    rows = np.flatnonzero(asked)
+    hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for part in (rows[i : i + 8192] for i in range(0, len(rows), 8192)):
+        sums = _sums(_gather(data, starts[part], sizes[part]))
+        windows = sizes[part] - WINDOW + 1
+        begin = np.cumsum(sizes[part]) - sizes[part]
+        at = np.repeat(begin - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+        hashes.append(mix((sums[at + WINDOW] - sums[at]) * powers(_UNPACK, len(sums))[at]) ^ np.repeat(keys[part], windows))
+        owners.append(np.repeat(part, windows))
+    every, owner = np.concatenate(hashes), np.concatenate(owners)
+    order = np.argsort(every, kind="stable")
+    every, owner = every[order], owner[order]
+    same = (every[1:] == every[:-1]) & (owner[1:] != owner[:-1])
+    found = np.zeros(len(starts), bool)
+    found[owner[1:][same]] = found[owner[:-1][same]] = True
+    return found
+
+
 def repeated_windows(docs: DataFrame) -> tuple[DataFrame, int]:
     """Marks of runs and windows that also start in a document with a smaller id, by block, and the number of blocks."""
     size = exchange.text_size(docs)
@@ -181,7 +202,7 @@ def repeated_windows(docs: DataFrame) -> tuple[DataFrame, int]:
         runs = runs_of(rows)
         return runs.keys, runs.owners
 
-    shared = exchange.marks(exchange.packed_keys(docs, keys, parts, SLICE), parts, blocks, later=False)
+    shared = exchange.marks(exchange.packed_keys(docs, keys, parts, SLICE, KEY_BYTES), parts, blocks, later=False, width=KEY_BYTES)
 
     def stretches(rows: pa.Table, found: np.ndarray) -> pa.Table:
         runs = runs_of(rows)
@@ -211,10 +232,14 @@ def repeated_windows(docs: DataFrame) -> tuple[DataFrame, int]:
         # Stretches that are the same all over need no sorting: their first owner is the smallest id.
         whole = ids > np.repeat(ids[text], text_end - text)
         marks, blocks_of = [exchange.mark(prints[whole], ids[whole])], [ids[whole] % blocks]
-        for a, b in zip(family[family_end - family > 1], family_end[family_end - family > 1]):
-            firsts = text[a:b]
+        common = _with_common_windows(data, starts[text], sizes[text], key[text], np.repeat(family_end - family > 1, family_end - family))
+        for a, b in zip(family, family_end):
+            near = np.flatnonzero(common[a:b]) + a if b - a > 1 else ()
+            if len(near) < 2:
+                continue
+            firsts = text[near]
             texts = [data[starts[f] : starts[f] + sizes[f]].tobytes() for f in firsts]
-            for string, least, first, end in zip(texts, first_owners(texts, ids[firsts].tolist()), firsts, text_end[a:b]):
+            for string, least, first in zip(texts, first_owners(texts, ids[firsts].tolist()), firsts):
                 # Later rows with this text lose all of it already; only its first owner may lose a part.
                 lost = np.flatnonzero(least < ids[first])
                 if len(lost):
