@@ -14,6 +14,7 @@ import json
 import logging
 import sys
 
+from farecast import config
 from farecast.plans.run import RawInputs, run_all
 from farecast.session import build_session
 
@@ -32,6 +33,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--reviews-format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--resume", action="store_true", help="reuse completely stored stage outputs")
     run.add_argument("--stop-after", choices=["prepare", "model"])
+    run.add_argument("--features", nargs="+", default=list(config.FEATURES), help="columns that the price model uses")
+    run.add_argument("--test-size", type=float, default=config.TEST_SIZE, help="share of rows held out")
+    run.add_argument("--seed", type=int, default=config.SEED)
     run.add_argument("--master", help="Spark master, e.g. local[8]; default: from the environment")
     return parser
 
@@ -54,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         print("give --tables or all of --companies, --shuttles and --reviews", file=sys.stderr)
         return 2
     spark = build_session(args.master)
-    summary = run_all(spark, raw, args.out, resume=args.resume, stop_after=args.stop_after)
+    summary = run_all(spark, raw, args.out, resume=args.resume, stop_after=args.stop_after, features=args.features, test_size=args.test_size, seed=args.seed)
     print(json.dumps(summary))
     return 0
 

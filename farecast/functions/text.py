@@ -35,8 +35,8 @@ def null_if_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) ->
     return F.when(~c.isin(list(tokens)), c)
 
 
-# Column metadata marking text whose missing tokens are already null, so that
-# cleaning a table twice does not evaluate the token test twice.
+# Column metadata naming the tokens that are already null in a text column, so that
+# cleaning a table twice with the same tokens does not test them twice.
 NULLED_MARK = "farecast.missing_tokens_nulled"
 
 
@@ -46,17 +46,17 @@ def null_missing_tokens(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -
     Other values are kept byte for byte; column names, order and types are unchanged.
     Applying it twice gives the same result as applying it once.
     """
-    tokens = list(tokens)
+    tokens = sorted(tokens)
     strings = {
         f.name
         for f in df.schema.fields
-        if isinstance(f.dataType, T.StringType) and not (f.metadata or {}).get(NULLED_MARK)
+        if isinstance(f.dataType, T.StringType) and (f.metadata or {}).get(NULLED_MARK) != tokens
     }
     if not strings:
         return df
     return df.select(
         *[
-            null_if_missing(F.col(f"`{name}`"), tokens).alias(name, metadata={NULLED_MARK: True})
+            null_if_missing(F.col(f"`{name}`"), tokens).alias(name, metadata={NULLED_MARK: tokens})
             if name in strings
             else F.col(f"`{name}`")
             for name in df.columns
@@ -82,6 +82,13 @@ def strict_double(text: Column, what: str) -> Column:
     )
 
 
+def strict_long(text: Column, what: str) -> Column:
+    """Read text as a whole number; null stays null and anything else fails the job, naming ``what``."""
+    return F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(text).cast("bigint")).when(
+        text.isNotNull(), F.raise_error(F.concat(F.lit(f"{what}: not a whole number: '"), text, F.lit("'"))).cast("bigint")
+    )
+
+
 def parse_percentage(c: Column | str, what: str = "percentage") -> Column:
     """Percentage text such as ``87%`` as the fraction 0.87.
 

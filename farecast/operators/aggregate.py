@@ -12,7 +12,7 @@ from farecast.session import checkpoint_dir
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
-# Pivoting collects the distinct predicted labels to the driver; refuse more than this.
+# The wide form has a column per predicted label; refuse more than this.
 MAX_LABELS = 10_000
 
 
@@ -51,25 +51,25 @@ def group_means(df: DataFrame, key: str, columns: Sequence[str] | None = None) -
     )
 
 
+def _label_pairs(df: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """The two label columns where both have a value, whole numbers as bigint and others in their own type."""
+    columns = []
+    for name, source in (("actual", actual), ("predicted", predicted)):
+        whole = isinstance(df.schema[source].dataType, T.IntegralType)
+        columns.append((F.col(_q(source)).cast("bigint") if whole else F.col(_q(source))).alias(name))
+    return df.select(*columns).where("actual is not null and predicted is not null")
+
+
 def cross_counts(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     """Long confusion table (actual, predicted, n) over pairs with no null.
 
     Every combination of an observed actual and an observed predicted label is
-    present, with n = 0 where the pair never occurs. The zero cells come from a
-    pivot over the observed predicted labels and an unpivot, not a cross join.
+    present, with n = 0 where the pair never occurs: the result is by definition as
+    large as the two label lists multiplied.
     """
-    wide = cross_counts_wide(df, actual, predicted, prefix="")
-    value_cols = [c for c in wide.columns if c != "actual"]
-    if not value_cols:
-        schema = "actual bigint, predicted bigint, n bigint"
-        return df.sparkSession.createDataFrame([], schema)
-    dtype = df.schema[predicted].dataType
-    long = wide.unpivot("actual", value_cols, "predicted_text", "n")
-    return long.select(
-        "actual",
-        F.col("predicted_text").cast(dtype).cast("bigint" if not isinstance(dtype, T.StringType) else dtype).alias("predicted"),
-        F.col("n").cast("bigint").alias("n"),
-    )
+    counts = _label_pairs(df, actual, predicted).groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    cells = counts.select("actual").distinct().crossJoin(counts.select("predicted").distinct())
+    return cells.join(counts, ["actual", "predicted"], "left").select("actual", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def cross_counts_wide(df: DataFrame, actual: str, predicted: str, prefix: str = "predicted_") -> DataFrame:
@@ -78,25 +78,13 @@ def cross_counts_wide(df: DataFrame, actual: str, predicted: str, prefix: str =
     Columns are named ``prefix + label`` in ascending label order; an unseen
     combination is 0, never null.
     """
-    kept = df.where(F.col(_q(actual)).isNotNull() & F.col(_q(predicted)).isNotNull()).select(
-        F.col(_q(actual)).alias("actual"), F.col(_q(predicted)).alias("predicted")
-    )
-    if not isinstance(df.schema[actual].dataType, T.StringType):
-        kept = kept.withColumn("actual", F.col("actual").cast("bigint"))
-    if not isinstance(df.schema[predicted].dataType, T.StringType):
-        kept = kept.withColumn("predicted", F.col("predicted").cast("bigint"))
-    labels = [
-        r["predicted"]
-        for r in kept.select("predicted").distinct().orderBy("predicted").limit(MAX_LABELS + 1).collect()
-    ]
+    pairs = _label_pairs(df, actual, predicted)
+    labels = [r["predicted"] for r in pairs.select("predicted").distinct().orderBy("predicted").limit(MAX_LABELS + 1).collect()]
     if len(labels) > MAX_LABELS:
         raise ValueError(f"more than {MAX_LABELS} distinct predicted labels")
-    counts = kept.groupBy("actual", "predicted").count()
-    wide = counts.groupBy("actual").pivot("predicted", labels).agg(F.first("count"))
-    return wide.select(
-        "actual",
-        *[F.coalesce(F.col(_q(str(v))), F.lit(0)).cast("bigint").alias(f"{prefix}{v}") for v in labels],
-    )
+    if not labels:
+        return pairs.select("actual")
+    return pairs.groupBy("actual").agg(*[F.count(F.when(F.col("predicted") == F.lit(v), 1)).alias(f"{prefix}{v}") for v in labels])
 
 
 def with_positions(df: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:

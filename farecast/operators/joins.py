@@ -1,31 +1,13 @@
-"""Equi-joins with pandas-style column naming and explicit hot-key splitting.
+"""Equi-joins that keep both key columns and make clashing names unique.
 
-A key that holds a large share of one side (one shuttle with a tenth of all
-reviews, one company owning many shuttles) would put all of its rows in one
-shuffle partition of a sort-merge join. The join here finds such keys from a
-small sample of the many-rows side and joins their rows against a broadcast of
-the few matching rows of the other side; all other keys take the ordinary
-shuffle join. Both parts are exact, so the result does not depend on which keys
-were found hot. Adaptive execution's skew-join splitting remains as a second
-line of defence for keys the sample misses.
+Hot keys need nothing here: adaptive execution splits their shuffle partitions.
 """
 
 from __future__ import annotations
 
-from typing import Literal
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when the sample says it holds at least this many rows.
-DEFAULT_HOT_ROWS = 2_000_000
-# Fraction of the skewed side read to find hot keys.
-DEFAULT_SAMPLE_FRACTION = 0.01
-# At most this many hot keys are split off; the rest take the shuffle join.
-MAX_HOT_KEYS = 1000
-# Upper bound on the rows of the other side that may be broadcast for hot keys.
-MAX_BROADCAST_ROWS = 200_000
-
 
 def _q(name: str) -> str:
     return f"`{name}`"
@@ -45,61 +27,6 @@ def suffix_clashes(left: DataFrame, right: DataFrame, suffixes: tuple[str, str]
     return left, right, {"left": lmap, "right": rmap}
 
 
-def hot_keys_in_sample(
-    sampled: DataFrame,
-    key: str,
-    fraction: float,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    max_keys: int = MAX_HOT_KEYS,
-) -> list:
-    """Keys of an already drawn ``fraction`` sample estimated to hold at least ``hot_rows`` rows.
-
-    The driver receives at most ``max_keys`` values, the most frequent first.
-    """
-    min_sampled = max(1, int(hot_rows * fraction))
-    counts = (
-        sampled.select(F.col(_q(key)).alias("k"))
-        .where(F.col("k").isNotNull())
-        .groupBy("k")
-        .count()
-        .where(F.col("count") >= min_sampled)
-        .orderBy(F.col("count").desc())
-        .limit(max_keys)
-    )
-    return [row["k"] for row in counts.collect()]
-
-
-def find_hot_keys(
-    df: DataFrame,
-    key: str,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    fraction: float = DEFAULT_SAMPLE_FRACTION,
-    seed: int = 17,
-    max_keys: int = MAX_HOT_KEYS,
-) -> list:
-    """Keys that a sample of ``df`` estimates to hold at least ``hot_rows`` rows.
-
-    Reads only the key column; the driver receives at most ``max_keys`` values.
-    """
-    sampled = df.select(F.col(_q(key))).sample(fraction=fraction, seed=seed)
-    return hot_keys_in_sample(sampled, key, fraction, hot_rows, max_keys)
-
-
-def _equi(lcol: Column, rcol: Column, null_safe: bool) -> Column:
-    return lcol.eqNullSafe(rcol) if null_safe else lcol == rcol
-
-
-def _plain_join(left, right, left_on, right_on, null_safe, how="inner", broadcast_right=False):
-    l, r = left.alias("l"), right.alias("r")
-    if broadcast_right:
-        r = F.broadcast(r)
-    joined = l.join(r, _equi(F.col(f"l.{_q(left_on)}"), F.col(f"r.{_q(right_on)}"), null_safe), how)
-    return joined.select(
-        *[F.col(f"l.{_q(c)}") for c in left.columns],
-        *[F.col(f"r.{_q(c)}") for c in right.columns],
-    )
-
-
 def inner_join(
     left: DataFrame,
     right: DataFrame,
@@ -108,17 +35,10 @@ def inner_join(
     *,
     null_safe: bool = False,
     suffixes: tuple[str, str] = ("_x", "_y"),
-    skewed: Literal["left", "right"] | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
-    hot_keys: list | None = None,
 ) -> DataFrame:
-    """Inner equi-join keeping both key columns: left's columns, then right's.
+    """Inner equi-join: left's columns, then right's, both keys included.
 
-    Columns present on both sides get ``suffixes``. Null keys match nothing unless
-    ``null_safe``. When ``skewed`` names the side that may hold hot keys, those
-    keys (``hot_keys``, or found by sampling that side) are joined by
-    broadcasting the other side's size-checked rows.
+    Columns present on both sides get ``suffixes``. Null keys match nothing unless ``null_safe``.
     """
     for side, df, key in (("left", left, left_on), ("right", right, right_on)):
         if key not in df.columns:
@@ -126,29 +46,7 @@ def inner_join(
     left, right, renames = suffix_clashes(left, right, suffixes)
     if renames:
         left_on, right_on = renames["left"][left_on], renames["right"][right_on]
-    if skewed is None:
-        return _plain_join(left, right, left_on, right_on, null_safe)
-
-    big, big_on, small, small_on = (
-        (left, left_on, right, right_on) if skewed == "left" else (right, right_on, left, left_on)
-    )
-    hot = hot_keys if hot_keys is not None else find_hot_keys(big, big_on, hot_rows=hot_rows, fraction=sample_fraction)
-    if not hot:
-        return _plain_join(left, right, left_on, right_on, null_safe)
-    small_hot = small.where(F.col(_q(small_on)).isin(hot))
-    if small_hot.limit(MAX_BROADCAST_ROWS + 1).count() > MAX_BROADCAST_ROWS:
-        return _plain_join(left, right, left_on, right_on, null_safe)
-
-    big_hot = big.where(F.col(_q(big_on)).isin(hot))
-    is_cold_big = ~F.col(_q(big_on)).isin(hot) | F.col(_q(big_on)).isNull()
-    is_cold_small = ~F.col(_q(small_on)).isin(hot) | F.col(_q(small_on)).isNull()
-    big_cold, small_cold = big.where(is_cold_big), small.where(is_cold_small)
-    if skewed == "left":
-        hot_part = _plain_join(big_hot, small_hot, left_on, right_on, null_safe, broadcast_right=True)
-        cold_part = _plain_join(big_cold, small_cold, left_on, right_on, null_safe)
-    else:
-        # Broadcast the left (small) side: join with sides swapped, then restore the column order.
-        swapped = _plain_join(big_hot, small_hot, right_on, left_on, null_safe, broadcast_right=True)
-        hot_part = swapped.select(*[F.col(_q(c)) for c in (*left.columns, *right.columns)])
-        cold_part = _plain_join(small_cold, big_cold, left_on, right_on, null_safe)
-    return hot_part.unionByName(cold_part)
+    l, r = left.alias("l"), right.alias("r")
+    lkey, rkey = F.col(f"l.{_q(left_on)}"), F.col(f"r.{_q(right_on)}")
+    joined = l.join(r, lkey.eqNullSafe(rkey) if null_safe else lkey == rkey)
+    return joined.select(*[F.col(f"l.{_q(c)}") for c in left.columns], *[F.col(f"r.{_q(c)}") for c in right.columns])

@@ -37,7 +37,7 @@ log = logging.getLogger(__name__)
 
 
 def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return prep.read_raw_parquet(spark, f"{folder.rstrip('/')}/{name}.parquet", config.RAW_SCHEMAS[name])
+    return prep.read_raw_parquet(spark, f"{folder.rstrip('/')}/{name}.parquet", name)
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -243,7 +243,7 @@ def price_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """n, r2_score, mae and max_error of the all-rows model on all rows; logs the R squared."""
     metrics = regression_metrics(price_predictions(spark, folder), config.LABEL)
     row = metrics.collect()[0]
-    log.info("Model has a coefficient R^2 of %.3f on %d rows.", row["r2_score"], row["n"])
+    model_plan.log_metrics("all rows", row["n"], row)
     return spark.createDataFrame([row], metrics.schema)
 
 
@@ -317,12 +317,46 @@ def run_modelling(spark: SparkSession, folder: str, out_dir: str | None = None)
     base = _out(spark, out_dir, "model")
     stored = run_preparation(spark, folder, base)
     run = model_plan.train_and_evaluate(stored, f"{base}/models")
-    row = run.summary_row()
-    run.split.unpersist()
-    return spark.createDataFrame(
-        [(row["n_train"], row["n_test"], row["r2_score"], row["mae"], row["max_error"])],
-        "n_train bigint, n_test bigint, r2_score double, mae double, max_error double",
-    )
+    return _run_row(spark, run)
+
+
+def _run_row(spark: SparkSession, run: model_plan.ModelRun) -> DataFrame:
+    return spark.createDataFrame([tuple(run.summary_row().values())], "n_train bigint, n_test bigint, r2_score double, mae double, max_error double")
+
+
+def resumed_modelling(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Modelling that stopped once its split was stored, started again from that split alone."""
+    base = _out(spark, out_dir, "model-resume")
+    stored = run_preparation(spark, folder, base)
+    model_plan.stored_split(stored, f"{base}/splits")
+    return _run_row(spark, model_plan.train_and_evaluate(stored, f"{base}/models", splits_root=f"{base}/splits"))
+
+
+def own_table_modelling(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The modelling stage on a table without keys: price from engines, capacity and crew of all priced shuttles."""
+    base = _out(spark, out_dir, "own-table")
+    table = drop_incomplete(preprocess_shuttles(_raw(spark, folder, "shuttles")).select("engines", "crew", "passenger_capacity", "price"))
+    write_parquet(table, f"{base}/table")
+    run = model_plan.train_and_evaluate(read_complete_parquet(spark, f"{base}/table"), f"{base}/models", ("engines", "passenger_capacity", "crew"))
+    return _run_row(spark, run)
+
+
+def training_rows_lost(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns cost the price model its training rows."""
+    shuttles, companies, reviews = _cleaned(spark, folder)
+    return prep.rows_lost_by_column(shuttles, companies, reviews, (*config.FEATURES, config.LABEL))
+
+
+def unpriced_shuttle_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """A price for every shuttle without one: the model's mean over the shuttle's rows that have all features."""
+    shuttles, companies, reviews = _cleaned(spark, folder)
+    _, model = _fitted(spark, folder)
+    unpriced = shuttles.where("price is null")
+    rated = prep.join_companies(prep.rated_shuttles(unpriced, reviews), companies)
+    usable = rated.select("shuttle_id", *config.FEATURES).na.drop(subset=list(config.FEATURES))
+    means = predict(usable, model).groupBy("shuttle_id").agg(F.count(F.lit(1)).alias("n"), F.avg("prediction").alias("predicted_price"))
+    ids = unpriced.select(F.col("id").alias("shuttle_id"))
+    return ids.join(means, "shuttle_id", "left").select("shuttle_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"), "predicted_price")
 
 
 def _modelled(spark: SparkSession, folder: str, out_dir: str | None, name: str):
@@ -342,7 +376,6 @@ def holdout_price_predictions(spark: SparkSession, folder: str, out_dir: str | N
 def trained_price_model(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The coefficients the modelling job fitted on its training rows, as saved."""
     base, _, run = _modelled(spark, folder, out_dir, "trained")
-    run.split.unpersist()
     return model_plan.load_version_table(spark, f"{base}/models", run.version)
 
 

@@ -1,11 +1,15 @@
-"""Modelling: split the stored model input, fit the price model, save it, score it."""
+"""Modelling: split the model input, store the split, fit the price model, save it, score it.
+
+A stored split is named by its parameters and by a fingerprint of the rows it was made
+from. A restart finds it by that name, and a split of other rows or parameters never fits.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,9 @@ from farecast import config
 from farecast.operators.clean import select_features
 from farecast.operators.regression import LinearModel, fit_linear, predict, regression_metrics
 from farecast.operators.split import TEST, TRAIN, exact_split
+from farecast.session import scratch_dir
+from farecast.sources import fs
+from farecast.sources.parquet import read_complete_parquet, write_parquet
 from farecast.sources.versions import load_version, save_version
 
 log = logging.getLogger(__name__)
@@ -28,11 +35,31 @@ def split_model_input(
     seed: int = config.SEED,
     keys=SPLIT_KEYS,
 ) -> DataFrame:
-    """review_id, the features, the label and ``split`` (test or train) for every row."""
-    projected = select_features(model_input, features, label, keys=keys)
+    """The features, the label and ``split`` (test or train) for every row, with those of ``keys`` it has."""
+    projected = select_features(model_input, features, label, keys=[k for k in keys if k in model_input.columns])
     return exact_split(projected, test_size, seed)
 
 
+def stored_split(
+    model_input: DataFrame,
+    splits_root: str,
+    features=config.FEATURES,
+    label: str = config.LABEL,
+    test_size: float = config.TEST_SIZE,
+    seed: int = config.SEED,
+) -> DataFrame:
+    """The split of these rows with these parameters, read back if it is completely stored, else made and stored."""
+    spark = model_input.sparkSession
+    columns = [*(k for k in SPLIT_KEYS if k in model_input.columns), *features, label]
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in select_features(model_input, features, label).columns], *[F.col(c) for c in columns[: -len(features) - 1]])
+    seen = model_input.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first()
+    name = hashlib.sha256(repr((columns, test_size, seed, *map(str, seen))).encode()).hexdigest()[:24]
+    path = f"{splits_root.rstrip('/')}/{name}"
+    if not fs.is_complete(spark, path):
+        write_parquet(split_model_input(model_input, features, label, test_size, seed), path)
+    return read_complete_parquet(spark, path)
+
+
 @dataclass(frozen=True)
 class ModelRun:
     """What the modelling stage produced."""
@@ -63,9 +90,14 @@ def train_and_evaluate(
     label: str = config.LABEL,
     test_size: float = config.TEST_SIZE,
     seed: int = config.SEED,
+    splits_root: str | None = None,
 ) -> ModelRun:
-    """Split 80/20, fit on the training rows, save a new model version, score the test rows."""
-    split = split_model_input(model_input, features, label, test_size, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    """Split, fit on the training rows, save a new model version, score the test rows.
+
+    ``model_input`` is any table with the features and the label; it needs no key column.
+    With ``splits_root`` a stopped run starts again from the split that is stored there.
+    """
+    split = stored_split(model_input, splits_root or scratch_dir(model_input.sparkSession, "splits"), features, label, test_size, seed)
     train = split.where(F.col("split") == TRAIN)
     test = split.where(F.col("split") == TEST)
     model = fit_linear(train, features, label)
@@ -73,10 +105,15 @@ def train_and_evaluate(
     metrics = regression_metrics(predict(test, model), label).collect()[0]
     n_test = metrics["n"]
     n_train = split.count() - n_test
-    log.info("Model has a coefficient R^2 of %.3f on test data.", metrics["r2_score"])
+    log_metrics(version, n_train, metrics)
     return ModelRun(version, model, split, n_train, n_test, metrics["r2_score"], metrics["mae"], metrics["max_error"])
 
 
+def log_metrics(model: str, n_train: int, metrics) -> None:
+    """One log line with everything that a run measured."""
+    log.info("model=%s train_rows=%d scored_rows=%d r2=%s mae=%s max_error=%s", model, n_train, metrics["n"], metrics["r2_score"], metrics["mae"], metrics["max_error"])
+
+
 def load_model(spark: SparkSession, models_root: str, version: str | None = None) -> tuple[str, LinearModel]:
     """A saved model version, the latest complete one by default."""
     name, table = load_version(spark, models_root, version)

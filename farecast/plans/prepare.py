@@ -2,12 +2,14 @@
 
 The model input is shuttles joined to their reviews (the shuttle's own id
 dropped), joined to the owning company's listings, with every incomplete row
-removed. The filter covers all columns, not only model features, and runs after
-both joins.
+removed. The filter covers all columns, not only model features. A joined row is
+complete when its parts are, so each table is filtered before any join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +17,8 @@ from pyspark.sql import types as T
 from farecast import config
 from farecast.functions.text import null_missing_tokens
 from farecast.operators.clean import drop_incomplete, preprocess_companies, preprocess_shuttles
-from farecast.operators.joins import DEFAULT_HOT_ROWS, DEFAULT_SAMPLE_FRACTION, hot_keys_in_sample, inner_join
-from farecast.operators.validate import check_input_columns, require_columns
+from farecast.operators.joins import inner_join
+from farecast.operators.validate import MissingColumnError, check_input_columns, require_columns
 from farecast.sources.parquet import read_complete_parquet, write_parquet
 
 FORBIDDEN_COLUMNS = {"reviews": ("id",)}
@@ -37,14 +39,8 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def join_reviews(shuttles: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Every review attached to the cleaned shuttle it rates; both key columns kept.
-
-    Reviews are the many-rows side, and one shuttle may hold a large share of
-    them, so in a batch job hot shuttle ids are split off and joined by
-    broadcast. A streaming review source takes the plain stream-static join.
-    """
-    skewed = None if reviews.isStreaming else "right"
-    return inner_join(shuttles, clean_reviews(reviews), "id", "shuttle_id", skewed=skewed)
+    """Every review attached to the cleaned shuttle it rates; both key columns kept."""
+    return inner_join(shuttles, clean_reviews(reviews), "id", "shuttle_id")
 
 
 def rated_shuttles(shuttles: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -53,39 +49,24 @@ def rated_shuttles(shuttles: DataFrame, reviews: DataFrame) -> DataFrame:
     return join_reviews(shuttles, reviews).drop("id")
 
 
-def hot_company_ids(
-    shuttles: DataFrame,
-    reviews: DataFrame,
-    fraction: float = DEFAULT_SAMPLE_FRACTION,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> list:
-    """Company ids estimated to own a large share of the rated rows.
-
-    A company's share of the rated rows is the share of reviews of its
-    shuttles, so a small sample of review keys is joined to the shuttles' two
-    key columns and counted per company. Reads only key columns.
-    """
-    sampled = reviews.select("shuttle_id").where(F.col("shuttle_id").isNotNull()).sample(fraction=fraction, seed=23)
-    owners = shuttles.select(F.col("id").alias("shuttle_id"), "company_id")
-    return hot_keys_in_sample(sampled.join(owners, "shuttle_id"), "company_id", fraction, hot_rows)
-
-
-def join_companies(rated: DataFrame, companies: DataFrame, hot_ids: list | None = None) -> DataFrame:
-    """Rated shuttle rows joined to every listing of their owning company.
-
-    With ``hot_ids`` (see :func:`hot_company_ids`) the rows of those companies
-    are joined against a broadcast of their listings; the rest take the
-    ordinary join, where adaptive execution splits any remaining skew.
-    """
-    if hot_ids:
-        return inner_join(rated, companies, "company_id", "id", skewed="left", hot_keys=hot_ids)
+def join_companies(rated: DataFrame, companies: DataFrame) -> DataFrame:
+    """Rated shuttle rows joined to every listing of their owning company."""
     return inner_join(rated, companies, "company_id", "id")
 
 
 def model_input_table(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The price-model training table from cleaned shuttles, cleaned companies and raw reviews."""
-    hot = None if reviews.isStreaming else hot_company_ids(shuttles, reviews)
-    return drop_incomplete(join_companies(rated_shuttles(shuttles, reviews), companies, hot))
+    """The price-model training table from cleaned shuttles, cleaned companies and raw reviews.
+
+    The two small tables are joined first, so the reviews, which may be a stream, are
+    scanned and shuffled once. Columns: shuttle columns without the id, review columns,
+    company columns.
+    """
+    require_columns(shuttles, ["id"], "shuttles")
+    order = [*(c for c in shuttles.columns if c != "id"), *reviews.columns, *companies.columns]
+    keyed = drop_incomplete(shuttles).withColumnRenamed("id", "_shuttle_key")
+    owned = inner_join(keyed, drop_incomplete(companies), "company_id", "id")
+    rated = inner_join(owned, drop_incomplete(clean_reviews(reviews)), "_shuttle_key", "shuttle_id")
+    return rated.select(*[F.col(f"`{c}`") for c in order])
 
 
 def _complete(df: DataFrame):
@@ -102,22 +83,23 @@ def _complete(df: DataFrame):
 def prepare_row_counts(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
     """Rows surviving each preparation stage: (stage, n), repeats counted.
 
-    One pass over the reviews: companies are first reduced to one row per id
-    holding the number of listings and of complete listings, so the company join
-    adds counts instead of fanning rows out. A rated row contributes all of its
-    company's listings to ``joined`` and, when it is complete itself, its
-    company's complete listings to ``model_input``.
+    Reviews and companies are first reduced to their total and complete rows per key, so
+    the joins only multiply counts and no review row is shuffled.
     """
+    one = F.lit(1)
     per_company = companies.groupBy(F.col("id").alias("_cid")).agg(
-        F.count(F.lit(1)).alias("_listings"),
-        F.count(F.when(_complete(companies), 1)).alias("_complete_listings"),
+        F.count(one).alias("_listings"), F.count(F.when(_complete(companies), 1)).alias("_complete_listings")
+    )
+    cleaned = clean_reviews(reviews)
+    per_shuttle = cleaned.groupBy(F.col("shuttle_id").alias("_sid")).agg(
+        F.count(one).alias("_reviews"), F.count(F.when(_complete(cleaned), 1)).alias("_complete_reviews")
     )
-    rated = rated_shuttles(shuttles, reviews)
-    counted = rated.join(per_company, rated["company_id"] == per_company["_cid"], "left")
+    whole = shuttles.select("id", "company_id", _complete(shuttles).alias("_whole"))
+    counted = whole.join(per_shuttle, F.col("id") == F.col("_sid")).join(per_company, F.col("company_id") == F.col("_cid"), "left")
     totals = counted.agg(
-        F.count(F.lit(1)).alias("rated_shuttles"),
-        F.coalesce(F.sum("_listings"), F.lit(0)).alias("joined"),
-        F.coalesce(F.sum(F.when(_complete(rated), F.col("_complete_listings"))), F.lit(0)).alias("model_input"),
+        F.coalesce(F.sum("_reviews"), F.lit(0)).alias("rated_shuttles"),
+        F.coalesce(F.sum(F.col("_reviews") * F.col("_listings")), F.lit(0)).alias("joined"),
+        F.coalesce(F.sum(F.when(F.col("_whole"), F.col("_complete_reviews") * F.col("_complete_listings"))), F.lit(0)).alias("model_input"),
     )
     stages = F.explode(
         F.array(*[F.struct(F.lit(name).alias("stage"), F.col(name).cast("bigint").alias("n")) for name in totals.columns])
@@ -133,8 +115,47 @@ def prepare_row_counts(shuttles: DataFrame, companies: DataFrame, reviews: DataF
     return out
 
 
-def read_raw_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a raw table stored as Parquet with its declared schema; missing tokens become null."""
+def rows_lost_by_column(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame, used: Sequence[str]) -> DataFrame:
+    """For each column of the joined tables: rows that lack a value in it, and rows that lack only that one.
+
+    Tables are reduced to their keys and a missing flag per column before they are joined.
+    """
+
+    def flags(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return df.select(*[F.col(f"`{c}`") if c in keys else F.col(f"`{c}`").isNull().cast("int").alias(c) for c in df.columns])
+
+    rated = rated_shuttles(flags(shuttles, ["id", "company_id"]), flags(clean_reviews(reviews), ["shuttle_id"]))
+    joined = join_companies(rated, flags(companies, ["id"]))
+    columns = joined.columns
+    keys = {"company_id", "shuttle_id", "id"}  # matched, so never null
+    missing = {c: F.lit(0) if c in keys else F.col(f"`{c}`") for c in columns}
+    total = sum((missing[c] for c in columns), F.lit(0))
+    counts = joined.withColumn("_missing", total).agg(
+        *[F.struct(F.coalesce(F.sum(m), F.lit(0)).alias("n"), F.count(F.when((m == 1) & (F.col("_missing") == 1), 1)).alias("only")).alias(c) for c, m in missing.items()]
+    )
+    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(c in used).alias("used_by_model"), F.col(f"`{c}`.n").cast("bigint").alias("n_missing"), F.col(f"`{c}`.only").alias("n_only_missing")) for c in columns]))
+    return counts.select(rows.alias("r")).select("r.*")
+
+
+def check_names(table: str, columns: Sequence[str]) -> None:
+    """Stop, naming the column, if a raw table's own column names lack a required one or hold a forbidden one."""
+    for name in config.REQUIRED_COLUMNS[table]:
+        if name not in columns:
+            raise MissingColumnError(f"{table} has no column '{name}'; it has {sorted(columns)}")
+    for name in FORBIDDEN_COLUMNS.get(table, ()):
+        if name in columns:
+            raise ValueError(f"{table} must not have a column '{name}': it would clash in the joins")
+
+
+def read_raw_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a raw table stored as Parquet with its declared types; missing tokens become null.
+
+    The files' own column names are checked first: a declared schema would turn an absent
+    column into nulls and hide one that must not be there.
+    """
+    columns = spark.read.parquet(path).columns
+    check_names(table, columns)
+    schema = T.StructType([f for f in config.RAW_SCHEMAS[table].fields if f.name in columns])
     return null_missing_tokens(spark.read.schema(schema).parquet(path))
 
 

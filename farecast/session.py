@@ -38,11 +38,14 @@ def build_session(master: str | None = None, app_name: str = "farecast", conf: d
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder only when unset."""
+    """The session's checkpoint folder. Only a local master gets one of its own where none is set:
+    executors on other machines could not share it."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="farecast-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)

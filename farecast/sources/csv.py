@@ -1,7 +1,7 @@
 """Headered CSV input read with a declared schema.
 
-Quoted fields may hold commas, doubled quotes and line breaks. Text fields equal
-to a missing-value token become null. ``multi_line`` keeps records whose quoted
+Quoted fields may hold commas, doubled quotes and line breaks. Fields equal to
+a missing-value token become null. ``multi_line`` keeps records whose quoted
 text spans lines whole; it makes each file one unit of work, so large inputs
 should arrive as many files.
 """
@@ -9,13 +9,34 @@ should arrive as many files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farecast.functions.text import null_missing_tokens
+from farecast.functions.text import null_missing_tokens, strict_double, strict_long
+from farecast.operators.validate import MissingColumnError
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def _reader(spark: SparkSession, multi_line: bool):
+    return (
+        spark.read.option("header", True)
+        .option("multiLine", multi_line)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("enforceSchema", False)
+    )
+
+
+def header(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
+    """Column names of the CSV files under ``path``."""
+    return _reader(spark, multi_line).csv(path).columns
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -25,20 +46,26 @@ def read_csv(
 ) -> DataFrame:
     """Read every CSV file under ``path`` into one typed table.
 
-    A field that does not fit its declared type fails the read.
+    Missing-value tokens are null in columns of every type. Any other field that does not
+    fit its declared type fails the read, and so does a file without a declared column.
     """
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", False)
-        .option("timestampFormat", timestamp_format)
-        .csv(path)
-    )
-    return null_missing_tokens(df)
+    names = header(spark, path, multi_line)
+    for field in schema.fields:
+        if field.name not in names:
+            raise MissingColumnError(f"{path} has no column '{field.name}'; it has {sorted(names)}")
+    text = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    df = null_missing_tokens(_reader(spark, multi_line).schema(text).csv(path))
+
+    def typed(field: T.StructField):
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            return value
+        if isinstance(field.dataType, T.TimestampType):
+            return F.to_timestamp(value, timestamp_format).alias(field.name)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            return strict_double(value, field.name).cast(field.dataType).alias(field.name)
+        if isinstance(field.dataType, T.IntegralType):
+            return strict_long(value, field.name).cast(field.dataType).alias(field.name)
+        return value.cast(field.dataType).alias(field.name)
+
+    return df.select(*[typed(field) for field in schema.fields])

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from farecast.config import MISSING_TOKENS
 from farecast.functions.text import null_missing_tokens
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -113,10 +114,15 @@ def iter_sheet_rows(content: bytes) -> Iterator[dict[int, tuple]]:
     """Rows of a workbook's first sheet as {column index: (kind, value)}."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = _shared_strings(zf)
+        last = 0
         with zf.open(_first_sheet_path(zf)) as f:
             for _, elem in ET.iterparse(f, events=("end",)):
                 if _local(elem.tag) != "row":
                     continue
+                number = int(elem.get("r") or last + 1)
+                for _ in range(last + 1, number) if last else ():
+                    yield {}  # rows without cells may be left out of the file
+                last = number
                 row, pos = {}, -1
                 for cell in elem:
                     if _local(cell.tag) != "c":
@@ -142,6 +148,8 @@ def _convert(value, dtype: T.DataType, column: str):
         if kind == "b":
             return v
         raise ValueError(f"column {column}: {v!r} is not a boolean cell")
+    if kind == "s" and v in MISSING_TOKENS:
+        return None
     if kind == "s":
         raise ValueError(f"column {column}: text {v!r} in a numeric column")
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
@@ -171,8 +179,6 @@ def decode_workbook(content: bytes, schema: T.StructType, path: str = "") -> Ite
     cols = [[] for _ in fields]
     count = 0
     for row in rows:
-        if not row:
-            continue
         for k, (name, dtype, i) in enumerate(fields):
             cols[k].append(_convert(row.get(i), dtype, name))
         count += 1

@@ -94,23 +94,6 @@ def test_holdout_predictions_reproduce_the_job_metrics(spark, sf001, tmp):
     )
 
 
-def test_hot_key_paths_leave_the_model_input_unchanged(spark, sf001):
-    from farecast.operators.clean import drop_incomplete
-    from farecast.operators.joins import inner_join
-    from farecast.plans import prepare as prep
-
-    shuttles, companies, reviews = jobs._cleaned(spark, sf001)
-    hot_ids = prep.hot_company_ids(shuttles, reviews, fraction=0.5, hot_rows=1000)
-    assert hot_ids
-    rated = inner_join(
-        shuttles, prep.clean_reviews(reviews), "id", "shuttle_id", skewed="right", hot_rows=1000, sample_fraction=0.5
-    ).drop("id")
-    forced = drop_incomplete(prep.join_companies(rated, companies, hot_ids))
-    plain = jobs.model_input(spark, sf001)
-    assert forced.columns == plain.columns
-    assert forced.exceptAll(plain).count() == 0 and plain.exceptAll(forced).count() == 0
-
-
 ODD_CASES = [
     (jobs.model_input, sql.MODEL_INPUT_SQL),
     (jobs.preparation_row_counts, sql.PREPARATION_ROW_COUNTS_SQL),

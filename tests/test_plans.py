@@ -32,13 +32,11 @@ def test_exact_split_needs_no_window_or_global_sort(spark, sf001):
     assert "Window" not in plan and "Sort " not in plan and "CartesianProduct" not in plan
 
 
-def test_forced_hot_key_split_unions_a_broadcast_join(spark, sf001):
-    from farecast.operators.joins import inner_join
-
-    shuttles, _, reviews = jobs._cleaned(spark, sf001)
-    joined = inner_join(shuttles, reviews, "id", "shuttle_id", skewed="right", hot_rows=1000, sample_fraction=0.5)
-    plan = _plan(joined)
-    assert "Union" in plan and "BroadcastHashJoin" in plan
+def test_model_input_scans_reviews_once_and_filters_before_shuffling(spark, sf001):
+    plan = _plan(jobs.model_input(spark, sf001))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 3 and sum("review_text" in line for line in scans) == 1
+    assert all("isnotnull" in line.lower() for line in scans)
 
 
 def test_latest_model_scoring_runs_from_the_saved_version(spark, sf001, tmp):
