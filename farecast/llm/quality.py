@@ -70,7 +70,8 @@ def word_vectors(samples: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
             for i in range(2):
                 for j in range(2):
                     pairs, times = np.unique(a[:, i] * (2 * TERMS) + b[:, j], return_counts=True)
-                    np.add.at(vectors, pairs // (2 * TERMS), index[pairs % (2 * TERMS)] * times[:, None])
+                    for part in (slice(k, k + 16_384) for k in range(0, len(pairs), 16_384)):
+                        np.add.at(vectors, pairs[part] // (2 * TERMS), index[pairs[part] % (2 * TERMS)] * times[part, None])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     vectors += index / np.linalg.norm(index, axis=1, keepdims=True).clip(1e-9)
     return vectors.astype(np.float32)
