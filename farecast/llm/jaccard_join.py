@@ -6,7 +6,8 @@ nothing, since almost all texts are at distance 1 from any pivot. So texts first
 families that may hold links at all, and pivots then work where distances differ:
 
 1. Split each shingle set into one part more than two linked sets can differ in. At least
-   one part must be the same in both, so sets that share no part are not linked.
+   one part must be the same in both, so sets that share no part are not linked. Small
+   sets are split in several ways, as their parts may be empty.
 2. Texts connected through equal parts form a family. Most texts have none.
 3. A large family is divided around a pivot into rings of distance, one radius wide. Links
    run within a ring or into the next, so each ring also gets the texts of the ring before
@@ -82,6 +83,16 @@ def size_classes(percent: int, most: int) -> np.ndarray:
     return np.array(ends)
 
 
+def partitions(pieces: int) -> int:
+    """In how many ways to split a set into that many parts.
+
+    Empty parts are equal everywhere and can't serve as keys. A link is missed only if the
+    differences hit every filled part in every split, which happens to fewer than one link
+    in 10 ** 11: rarely at all for many parts, and not in several splits for few.
+    """
+    return 1 if pieces == 1 or pieces >= 28 else 2 if pieces >= 16 else 5 if pieces >= 8 else 8
+
+
 def candidate_links(sets: DataFrame, percent: int, parts: int) -> DataFrame:
     """Links a, b that connect all sets with an equal part: each to the smallest id that has it.
 
@@ -105,11 +116,14 @@ def candidate_links(sets: DataFrame, percent: int, parts: int) -> DataFrame:
                     largest = ends[kind] if kind < len(ends) else ends[-1] * 100 // percent + 1
                     # Linked sets of up to `largest` shingles differ in at most this many.
                     pieces = int(largest - 1) * (100 - percent) // percent + 1
-                    sums = np.zeros(pieces, np.uint64)
-                    np.add.at(sums, (hashes % np.uint64(pieces)).astype(np.int64), spread)
-                    keys.append(mix(sums + mix(np.arange(pieces, dtype=np.uint64) * np.uint64(4099) + np.uint64(kind))))
-                    owners.append(np.full(pieces, ids[row]))
-                    held += pieces
+                    for turn in range(partitions(pieces)):
+                        part = (mix(hashes + np.uint64(turn)) % np.uint64(pieces)).astype(np.int64)
+                        sums = np.zeros(pieces, np.uint64)
+                        np.add.at(sums, part, spread)
+                        filled = np.flatnonzero(np.bincount(part, minlength=pieces))
+                        keys.append(mix(sums[filled] + mix(filled.astype(np.uint64) * np.uint64(4099) + np.uint64(kind * 16 + turn))))
+                        owners.append(np.full(len(filled), ids[row]))
+                        held += len(filled)
                 if keys and (held >= 1 << 18 or row == len(sizes) - 1):
                     all_keys, all_ids = np.concatenate(keys), np.concatenate(owners)
                     links, first = _stars(all_keys, all_ids)
