@@ -63,9 +63,9 @@ def read_csv(
         if isinstance(field.dataType, T.TimestampType):
             return F.to_timestamp(value, timestamp_format).alias(field.name)
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            return strict_double(value, field.name).cast(field.dataType).alias(field.name)
+            return strict_double(value, f"malformed {field.name}").cast(field.dataType).alias(field.name)
         if isinstance(field.dataType, T.IntegralType):
-            return strict_long(value, field.name).cast(field.dataType).alias(field.name)
+            return strict_long(value, f"malformed {field.name}").cast(field.dataType).alias(field.name)
         return value.cast(field.dataType).alias(field.name)
 
     return df.select(*[typed(field) for field in schema.fields])
