@@ -8,7 +8,10 @@ families that may hold links at all, and pivots then work where distances differ
 1. Split each shingle set into one part more than two linked sets can differ in. At least
    one part must be the same in both, so sets that share no part are not linked. Small
    sets are split in several ways, as their parts may be empty.
-2. Texts connected through equal parts form a family. Most texts have none.
+2. Texts connected through equal parts form a family. Most texts have none. Common phrases
+   can tie many texts together; such a family is narrowed to texts that share one of their
+   rarest shingles. Linked sets always do: with shingles in one order for all sets, the first
+   one that they have in common comes early in both.
 3. A large family is divided around a pivot into rings of distance, one radius wide. Links
    run within a ring or into the next, so each ring also gets the texts of the ring before
    it; what lies within the radius is linked to the pivot and goes on only as that border.
@@ -19,7 +22,8 @@ families that may hold links at all, and pivots then work where distances differ
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,9 @@ from farecast.session import checkpoint_dir
 SHINGLE = 3
 PERCENT = 90
 FAMILY_SHINGLES = 4_000_000  # of all members together; a larger family is divided first
+COMPARISONS = 200_000_000  # of shingles in a family, if each text were a pivot; above that it is narrowed first
+COUNTERS = 1 << 21  # of shingle frequencies, whatever the number of texts
+COUNTER_PIECES = 32
 SETS = "doc_id long, n_shingles long, print long, shingles binary"
 
 
@@ -93,42 +100,109 @@ def partitions(pieces: int) -> int:
     return 1 if pieces == 1 or pieces >= 28 else 2 if pieces >= 16 else 5 if pieces >= 8 else 8
 
 
-def candidate_links(sets: DataFrame, percent: int, parts: int) -> DataFrame:
-    """Links a, b that connect all sets with an equal part: each to the smallest id that has it.
+def shingle_ranks(sets: DataFrame) -> np.ndarray:
+    """A rough rank by frequency for each shingle: look it up at the hash modulo COUNTERS.
 
-    A task first links its own texts, and sends only one of them on for each part. So a
-    part that very many texts share reaches the receiving task a few times per sender. The
+    Counts all sets in a table of fixed size, so what each task gets doesn't grow with the corpus.
+    """
+    width = COUNTERS // COUNTER_PIECES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            np.add.at(counts, _all_shingles(batch) % np.uint64(COUNTERS), 1)
+        yield from _pieces(range(COUNTER_PIECES), counts.reshape(-1, width))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"]):
+                sums[piece] = sums.get(piece, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.float64)
+        yield from _pieces(sums, [np.rint(4 * np.log2(1 + s)).astype(np.uint8) for s in sums.values()])
+
+    schema = "piece long, counts binary"
+    ranks = np.zeros((COUNTER_PIECES, width), np.uint8)
+    for piece, found in sets.select("shingles").mapInArrow(count, schema).repartition(COUNTER_PIECES, "piece").mapInArrow(add, schema).collect():
+        ranks[piece] = np.frombuffer(found, np.uint8)
+    return ranks.ravel()
+
+
+def _pieces(numbers: Iterable[int], arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for piece, values in zip(numbers, arrays):
+        yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int64()), pa.array([values.tobytes()], pa.binary())], ["piece", "counts"])
+
+
+def _all_shingles(batch: pa.RecordBatch) -> np.ndarray:
+    """The shingles of all rows, one set after the other."""
+    return np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.uint64)
+
+
+Keys = Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
+
+
+def equal_parts(percent: int) -> Keys:
+    """Keys that are equal where linked sets have an equal part."""
+
+    def keys_of(hashes: np.ndarray, sizes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        ends = size_classes(percent, int(sizes.max()))
+        kinds = np.searchsorted(ends, sizes, "right")
+        for row in np.flatnonzero(sizes):
+            own = hashes[starts[row] : starts[row] + sizes[row]]
+            spread = mix(own)
+            for kind in (kinds[row], kinds[row] + 1):
+                largest = ends[kind] if kind < len(ends) else ends[-1] * 100 // percent + 1
+                # Linked sets of up to `largest` shingles differ in at most this many.
+                pieces = int(largest - 1) * (100 - percent) // percent + 1
+                for turn in range(partitions(pieces)):
+                    part = (mix(own + np.uint64(turn)) % np.uint64(pieces)).astype(np.int64)
+                    sums = np.zeros(pieces, np.uint64)
+                    np.add.at(sums, part, spread)
+                    filled = np.flatnonzero(np.bincount(part, minlength=pieces))
+                    yield mix(sums[filled] + mix(filled.astype(np.uint64) * np.uint64(4099) + np.uint64(kind * 16 + turn))), np.full(len(filled), row)
+
+    return keys_of
+
+
+def rare_shingles(percent: int, ranks: np.ndarray) -> Keys:
+    """The first shingles of each set, rare ones first: linked sets share at least one of them.
+
+    Any order would do, as long as it is the same for all sets.
+    """
+
+    def keys_of(hashes: np.ndarray, sizes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for row in np.flatnonzero(sizes):
+            own = hashes[starts[row] : starts[row] + sizes[row]]
+            first = np.lexsort((own, ranks[own % np.uint64(len(ranks))]))[: sizes[row] - (percent * sizes[row] + 99) // 100 + 1]
+            yield own[first], np.full(len(first), row)
+
+    return keys_of
+
+
+def candidate_links(sets: DataFrame, keys_of: Keys, parts: int) -> DataFrame:
+    """Links a, b that connect all sets of a family with an equal key: each to the smallest id that has it.
+
+    A task first links its own texts, and sends only one of them on for each key. So a
+    key that very many texts share reaches the receiving task a few times per sender. The
     links found early travel along in rows with a negative part.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes = batch["doc_id"].to_numpy(), batch["n_shingles"].to_numpy()
-            if not len(sizes):
+            ids, sizes, families = (batch[n].to_numpy() for n in ("doc_id", "n_shingles", "family"))
+            hashes = _all_shingles(batch)
+            if not len(hashes):
                 continue
-            ends = size_classes(percent, int(sizes.max()))
-            kinds = np.searchsorted(ends, sizes, "right")
             keys, owners, held = [], [], 0
-            for row, packed in enumerate(batch["shingles"].to_pylist()):
-                hashes = np.frombuffer(packed, np.uint64)
-                spread = mix(hashes)
-                for kind in (kinds[row], kinds[row] + 1) if len(hashes) else ():
-                    largest = ends[kind] if kind < len(ends) else ends[-1] * 100 // percent + 1
-                    # Linked sets of up to `largest` shingles differ in at most this many.
-                    pieces = int(largest - 1) * (100 - percent) // percent + 1
-                    for turn in range(partitions(pieces)):
-                        part = (mix(hashes + np.uint64(turn)) % np.uint64(pieces)).astype(np.int64)
-                        sums = np.zeros(pieces, np.uint64)
-                        np.add.at(sums, part, spread)
-                        filled = np.flatnonzero(np.bincount(part, minlength=pieces))
-                        keys.append(mix(sums[filled] + mix(filled.astype(np.uint64) * np.uint64(4099) + np.uint64(kind * 16 + turn))))
-                        owners.append(np.full(len(filled), ids[row]))
-                        held += len(filled)
-                if keys and (held >= 1 << 18 or row == len(sizes) - 1):
+            for some, rows in chain(keys_of(hashes, sizes, np.cumsum(sizes) - sizes), [(None, None)]):
+                if some is not None:
+                    keys.append(mix(some + families[rows].view(np.uint64)))
+                    owners.append(ids[rows])
+                    held += len(some)
+                if keys and (held >= 1 << 18 or some is None):
                     all_keys, all_ids = np.concatenate(keys), np.concatenate(owners)
                     links, first = _stars(all_keys, all_ids)
                     yield exchange.pack(all_keys[first], all_ids[first], parts)
-                    yield pa.RecordBatch.from_arrays([pa.array([-1 - int(ids[row]) % parts]), pa.array([links[0].tobytes()]), pa.array([links[1].tobytes()])], ["part", "keys", "ids"])
+                    yield pa.RecordBatch.from_arrays([pa.array([-1 - int(ids[0]) % parts]), pa.array([links[0].tobytes()]), pa.array([links[1].tobytes()])], ["part", "keys", "ids"])
                     keys, owners, held = [], [], 0
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +219,7 @@ def candidate_links(sets: DataFrame, percent: int, parts: int) -> DataFrame:
         links = np.unique(np.concatenate(known, axis=1), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
-    packed = sets.select("doc_id", "n_shingles", "shingles").mapInArrow(emit, exchange.PACKED)
+    packed = sets.select("family", "doc_id", "n_shingles", "shingles").mapInArrow(emit, exchange.PACKED)
     return packed.repartition(parts, "part").mapInArrow(meet, "a long, b long").distinct()
 
 
@@ -229,6 +303,23 @@ def _ring_links(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     return links, rings.select(F.xxhash64("family", "ring", F.lit(1)).alias("family"), "doc_id", "n_shingles", "shingles")
 
 
+def _narrower(members: DataFrame, percent: int) -> DataFrame:
+    """Divide families that would take too many comparisons: only texts with a rare shingle in common stay together.
+
+    Shingles are counted among these families alone, so that what made them large counts as common.
+    """
+    sizes = members.groupBy("family").agg((F.count("doc_id") * F.sum("n_shingles").cast("double")).alias("work"), F.sum("n_shingles").alias("total"))
+    wide = sizes.where(F.col("work") > COMPARISONS).checkpoint()
+    total = wide.agg(F.sum("total")).first()[0]
+    if not total:
+        return members
+    large = members.join(wide, "family", "left_semi").checkpoint()
+    parts = max(6, total * 8 // exchange.PART_BYTES)
+    groups = connected_components(candidate_links(large, rare_shingles(percent, shingle_ranks(large)), parts))
+    divided = large.join(groups.withColumnRenamed("id", "doc_id"), "doc_id").withColumn("family", F.xxhash64("family", "component"))
+    return members.join(wide, "family", "left_anti").unionByName(divided.drop("component")).checkpoint()
+
+
 def exact_links(members: DataFrame, percent: int, largest: int = FAMILY_SHINGLES) -> DataFrame:
     """Links within families, enough to connect all that the exact join connects."""
     schema = "a long, b long"
@@ -241,6 +332,7 @@ def exact_links(members: DataFrame, percent: int, largest: int = FAMILY_SHINGLES
     found = []
     before = None
     while True:
+        members = _narrower(members, percent)
         sizes = members.groupBy("family").agg(F.sum("n_shingles").alias("total"), F.count("doc_id").alias("count")).where("count > 1")
         large = sizes.where(F.col("total") > largest).checkpoint()
         left = tuple(large.agg(F.count("total"), F.sum("total")).first())
@@ -268,7 +360,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     parts = max(6, exchange.text_size(docs) // exchange.PART_BYTES)
     sizes = shingle_sets(docs, width, with_sets=False).drop("shingles").checkpoint()
     classes = sizes.where("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("doc_id").alias("class_id"))
-    families = connected_components(candidate_links(shingle_sets(docs, width), percent, parts))
+    families = connected_components(candidate_links(shingle_sets(docs, width).withColumn("family", F.lit(0).cast("long")), equal_parts(percent), parts))
     members = classes.join(families, F.col("class_id") == F.col("id")).select(F.col("class_id").alias("doc_id"), F.col("component").alias("family"))
     members = members.join(members.groupBy("family").count().where("count > 1"), "family", "left_semi").checkpoint()
     texts = docs.select("doc_id", "text").join(members, "doc_id", "left_semi")

@@ -93,8 +93,10 @@ def _groups(links, ids):
     return {i: find(i) for i in ids}
 
 
-@pytest.mark.parametrize("percent,largest", [(90, None), (60, None), (60, 500)])
-def test_jaccard_groups_match_brute_force(spark, texts, percent, largest, monkeypatch):
+@pytest.mark.parametrize("percent,largest,comparisons", [(90, None, None), (60, None, 0), (60, 500, None), (80, 500, 0)])
+def test_jaccard_groups_match_brute_force(spark, texts, percent, largest, comparisons, monkeypatch):
+    if comparisons is not None:  # every family is narrowed by rare shingles
+        monkeypatch.setattr(jaccard_join, "COMPARISONS", comparisons)
     if largest:  # families this small are divided around pivots first
         exact = jaccard_join.exact_links
         monkeypatch.setattr(jaccard_join, "exact_links", lambda members, p: exact(members, p, largest))
