@@ -434,12 +434,13 @@ def price_residuals_by_company(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_input_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Per calendar month of review submission: rows and the mean price and features.
+    """Per calendar month (UTC) of review submission: rows and the mean price and features.
 
     Shows whether the training table shifts over the year (booleans as shares).
     """
     mi = model_input(spark, folder)
-    month = F.trunc(F.col("submitted_at"), "month").alias("month")
+    submitted = F.to_utc_timestamp("submitted_at", F.current_timezone())
+    month = F.trunc(submitted, "month").alias("month")
     return mi.groupBy(month).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.avg(F.col(config.LABEL)).alias(config.LABEL),

@@ -140,3 +140,15 @@ def test_saved_capacity_report_keeps_report_positions(spark, sf001, tmp):
     assert [r["shuttle_type"] for r in rows] == sorted(r["shuttle_type"] for r in rows)
     _, matrix = load_version(spark, f"{root}/confusion_matrix")
     assert sorted(tuple(r) for r in matrix.collect()) == [(0, 2, 3), (1, 3, 3)]
+
+
+def test_review_months_do_not_follow_the_session_time_zone(spark, sf001):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    counts = []
+    try:
+        for other in ("UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            counts.append({(str(r["month"]), r["n"]) for r in jobs.model_input_drift(spark, sf001).collect()})
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert counts[0] == counts[1]
