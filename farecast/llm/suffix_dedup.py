@@ -3,8 +3,9 @@
 A suffix array puts equal strings side by side, but one array over a whole corpus fits no
 machine. So every window of bytes is filed under the least hash of the shorter strings in
 it, which equal windows share wherever they stand. Only keys that several documents have
-can hold repeats. The stretches of text around those go to one task per key, where a suffix
-array over the different stretches shows which of their windows are equal.
+can hold repeats. Stretches of text that are equal as a whole are known by their hashes.
+Where a key has different stretches, the first document with each sends it to one task per
+key, and a suffix array over them shows which of their windows are equal.
 """
 
 from __future__ import annotations
@@ -18,16 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from farecast.llm import exchange
-from farecast.llm.words import _BASE, _BYTE_VALUES, column, mix, powers, text_bytes
+from farecast.llm.words import _BASE, _BYTE_VALUES, column, mix, powers, slices, text_bytes
 
 WINDOW = 50
 GRAM = 32
-KEY_BYTES = 6  # of a filter key; two keys that fall together only add candidates
+KEY_BYTES = 6  # of a key; two keys that fall together only add candidates
+PRINT_BYTES = 5  # of a stretch's hash, which tells it from others with its key
 SLICE = 1 << 19  # bytes of text handled at a time
 DIGEST = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 STRETCHES = "part long, keys binary, ids binary, sizes binary, bytes binary"
 _UNPACK = pow(_BASE, -1, 2**64)
 _PARTLY = np.uint64(0x5851F42D4C957F2D)
+_SHORT_PRINT = np.uint64((1 << 8 * PRINT_BYTES) - 1)
 
 
 def suffix_array(text: bytes) -> list[int]:
@@ -134,10 +137,18 @@ class Runs:
     prints: np.ndarray
     sums: np.ndarray
 
+    @property
+    def names(self) -> np.ndarray:
+        return _names(self.keys, self.prints & _SHORT_PRINT)
+
     def windows(self, starts: np.ndarray) -> np.ndarray:
         return mix((self.sums[starts + WINDOW] - self.sums[starts]) * powers(_UNPACK, len(self.sums))[starts])
 
 
+def _names(keys: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    return mix(keys) ^ prints
+
+
 def _sums(data: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)))])
 
@@ -193,21 +204,72 @@ def _with_common_windows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     return found
 
 
+def _packed_runs(docs: DataFrame, parts: int) -> DataFrame:
+    """Key, hash and document of each run, packed into one row per receiving part."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, size=SLICE):
+                runs = runs_of(rows)
+                ids = rows["doc_id"].to_numpy()[runs.owners]
+                names = runs.names
+                order = np.lexsort((names, ids))
+                new = np.ones(len(order), bool)
+                new[1:] = (np.diff(ids[order]) != 0) | (np.diff(names[order]) != 0)
+                once = order[new]
+                short = np.hstack([_bytes_of(runs.keys[once], KEY_BYTES), _bytes_of(runs.prints[once], PRINT_BYTES)])
+                packed = [(part, k.tobytes(), i.tobytes()) for part, (k, i) in exchange.by_part((runs.keys[once] % np.uint64(parts)).astype(np.int64), short, ids[once])] if len(once) else []
+                yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in packed], kind) for n, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))], ["part", "keys", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(emit, exchange.PACKED).repartition(parts, "part")
+
+
+def _bytes_of(values: np.ndarray, width: int) -> np.ndarray:
+    return values.view(np.uint8).reshape(-1, 8)[:, :width]
+
+
+def _shared_runs(packed: DataFrame, blocks: int, whole: bool) -> DataFrame:
+    """Marks of runs that an earlier document has as a whole, or else of those whose text must be compared.
+
+    To compare are the different runs with one key, each in the first document that has it.
+    """
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(batch["keys"].to_pylist(), batch["ids"].to_pylist())]
+        if not rows:
+            return
+        short = np.frombuffer(b"".join(k for k, _ in rows), np.uint8).reshape(-1, KEY_BYTES + PRINT_BYTES)
+        keys, prints = (np.pad(part, ((0, 0), (0, 8 - part.shape[1]))).view(np.uint64).ravel() for part in (short[:, :KEY_BYTES], short[:, KEY_BYTES:]))
+        ids = np.frombuffer(b"".join(i for _, i in rows), np.int64)
+        del rows, short
+        order = np.lexsort((ids, prints, keys))
+        keys, prints, ids = keys[order], prints[order], ids[order]
+        new_key = np.append(True, keys[1:] != keys[:-1])
+        new_text = new_key | np.append(True, prints[1:] != prints[:-1])
+        if whole:
+            texts = np.flatnonzero(new_text)
+            hit = ids > np.repeat(ids[texts], np.diff(texts, append=len(ids)))
+        else:
+            families = np.flatnonzero(new_key)
+            several = (np.add.reduceat(new_text, families, dtype=np.int64) > 1) & (np.maximum.reduceat(ids, families) > np.minimum.reduceat(ids, families))
+            hit = new_text & np.repeat(several, np.diff(families, append=len(ids)))
+        if hit.any():
+            found = [(b, m.tobytes()) for b, (m,) in exchange.by_part(ids[hit] % blocks, exchange.mark(_names(keys[hit], prints[hit]), ids[hit]))]
+            yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in found], pa.int64()), pa.array([m for _, m in found], pa.binary())], ["block", "marks"])
+
+    return packed.mapInArrow(judge, exchange.MARKS)
+
+
 def repeated_windows(docs: DataFrame) -> tuple[DataFrame, int]:
     """Marks of runs and windows that also start in a document with a smaller id, by block, and the number of blocks."""
     size = exchange.text_size(docs)
     blocks, parts = exchange.block_count(size), max(6, size // exchange.PART_BYTES)
-
-    def keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        runs = runs_of(rows)
-        return runs.keys, runs.owners
-
-    shared = exchange.marks(exchange.packed_keys(docs, keys, parts, SLICE, KEY_BYTES), parts, blocks, later=False, width=KEY_BYTES)
+    packed = _packed_runs(docs, parts)
 
     def stretches(rows: pa.Table, found: np.ndarray) -> pa.Table:
         runs = runs_of(rows)
         ids = rows["doc_id"].to_numpy()[runs.owners]
-        hit = exchange.among(exchange.mark(runs.keys, ids), found)
+        hit = exchange.among(exchange.mark(runs.names, ids), found)
         out = []
         for part, (key, id_, start, stop) in exchange.by_part((runs.keys[hit] % np.uint64(parts)).astype(np.int64), runs.keys[hit], ids[hit], runs.starts[hit], runs.stops[hit]) if hit.any() else ():
             sizes = stop - start + WINDOW - 1
@@ -226,12 +288,9 @@ def repeated_windows(docs: DataFrame) -> tuple[DataFrame, int]:
         order = np.lexsort((ids, prints, key))
         key, ids, sizes, starts, prints = key[order], ids[order], sizes[order], starts[order], prints[order]
         text = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (prints[1:] != prints[:-1])))  # first row of each text
-        text_end = np.append(text[1:], len(key))
         family = np.flatnonzero(np.append(True, key[text][1:] != key[text][:-1]))
         family_end = np.append(family[1:], len(text))
-        # Stretches that are the same all over need no sorting: their first owner is the smallest id.
-        whole = ids > np.repeat(ids[text], text_end - text)
-        marks, blocks_of = [exchange.mark(prints[whole], ids[whole])], [ids[whole] % blocks]
+        marks, blocks_of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         common = _with_common_windows(data, starts[text], sizes[text], key[text], np.repeat(family_end - family > 1, family_end - family))
         for a, b in zip(family, family_end):
             near = np.flatnonzero(common[a:b]) + a if b - a > 1 else ()
@@ -240,7 +299,7 @@ def repeated_windows(docs: DataFrame) -> tuple[DataFrame, int]:
             firsts = text[near]
             texts = [data[starts[f] : starts[f] + sizes[f]].tobytes() for f in firsts]
             for string, least, first in zip(texts, first_owners(texts, ids[firsts].tolist()), firsts):
-                # Later rows with this text lose all of it already; only its first owner may lose a part.
+                # Later documents with this text lose all of it already; only its first owner may lose a part.
                 lost = np.flatnonzero(least < ids[first])
                 if len(lost):
                     own = _sums(np.frombuffer(string, np.uint8))
@@ -253,7 +312,8 @@ def repeated_windows(docs: DataFrame) -> tuple[DataFrame, int]:
             rows = [(b, m.tobytes()) for b, (m,) in exchange.by_part(block, every)]
             yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in rows], pa.int64()), pa.array([m for _, m in rows], pa.binary())], ["block", "marks"])
 
-    return exchange.with_marks(docs, shared, blocks, stretches, STRETCHES, SLICE).repartition(parts, "part").mapInArrow(judge, exchange.MARKS), blocks
+    compared = exchange.with_marks(docs, _shared_runs(packed, blocks, whole=False), blocks, stretches, STRETCHES, SLICE).repartition(parts, "part").mapInArrow(judge, exchange.MARKS)
+    return _shared_runs(packed, blocks, whole=True).unionByName(compared), blocks
 
 
 def dedup_digest(docs: DataFrame) -> DataFrame:
@@ -268,7 +328,7 @@ def dedup_digest(docs: DataFrame) -> DataFrame:
     def digest(rows: pa.Table, found: np.ndarray) -> pa.Table:
         runs = runs_of(rows)
         ids = rows["doc_id"].to_numpy()[runs.owners]
-        whole = exchange.among(exchange.mark(runs.prints, ids), found)
+        whole = exchange.among(exchange.mark(runs.names, ids), found)
         partly = ~whole & exchange.among(exchange.mark(runs.prints ^ _PARTLY, ids), found)
         sizes = (runs.stops - runs.starts)[partly]
         single = np.repeat(runs.starts[partly] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
