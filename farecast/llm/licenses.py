@@ -3,7 +3,8 @@
 A logistic regression over hashed word pairs and single words, trained on variations of
 short licence notices and on ordinary paragraphs, gives each paragraph a probability for
 every licence family and for "unknown". A notice counts only if it is also near enough to a
-template of the proposed family.
+template of the proposed family. Notices are often wrapped, so neighbouring lines are also
+judged together, up to the length of the longest template.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farecast.llm.words import column, mix, slices, split_words
+from farecast.llm.words import Words, column, mix, slices, split_words
 
 # Common notices of licence families; versions stand where a notice has one.
 TEMPLATES = {
@@ -31,6 +32,7 @@ FAMILIES = ["unknown", *TEMPLATES]
 BUCKETS = 1 << 14
 SAMPLE = 2_000  # documents whose paragraphs stand for ordinary text in training; all documents are scanned
 LEAST_OVERLAP = 0.6  # of a template's words, in the paragraph
+LONGEST = max(len(t.split()) for group in TEMPLATES.values() for t in group)
 FOUND = "doc_id long, paragraph long, family string, probability double, overlap double"
 
 
@@ -86,11 +88,47 @@ def train(ordinary: list[str], rounds: int = 300) -> np.ndarray:
     return full
 
 
+def line_windows(words: Words, doc: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """First lines, number of lines and families' probabilities of all windows of neighbouring lines, short ones first.
+
+    `words` has one text per line and `doc` each line's document. Windows end at blank lines
+    and documents' ends. Between its first and last line, a window has fewer words than the
+    longest template. A window's features are those of its lines and of the pairs across
+    their breaks, so running sums over the lines serve all windows.
+    """
+    hashes, owner, counts = words.hashes, words.owners, np.diff(words.bounds)
+    telling = np.abs(weights[:-1]).max(axis=1) > 0
+    pairs = (mix(hashes[:-1] * np.uint64(3) + hashes[1:]) % np.uint64(BUCKETS)).astype(np.int64)
+    within = owner[1:] == owner[:-1]
+    joined = np.zeros(len(doc), bool)  # with the next line
+    joined[:-1] = (doc[1:] == doc[:-1]) & (counts[1:] > 0) & (counts[:-1] > 0)
+    across = ~within & joined[owner[:-1]]
+
+    def sums(bucket: np.ndarray, line: np.ndarray) -> np.ndarray:
+        use = telling[bucket]
+        each = [np.bincount(line[use], weights[bucket[use], k], len(doc)) for k in range(len(FAMILIES))]
+        return np.concatenate([np.zeros((1, len(FAMILIES))), np.cumsum(np.stack(each, axis=1), axis=0)])
+
+    single = (hashes % np.uint64(BUCKETS)).astype(np.int64)
+    own = sums(np.concatenate([single, pairs[within]]), np.concatenate([owner, owner[:-1][within]]))
+    breaks = sums(pairs[across], owner[:-1][across])
+    start, lines = np.flatnonzero(counts), 1
+    while len(start):
+        end = start + lines
+        size = 2 * (words.bounds[end] - words.bounds[start]) - 1
+        logits = (own[end] - own[start] + breaks[end - 1] - breaks[start]) / np.sqrt(size)[:, None] + weights[-1]
+        chance = np.exp(logits - logits.max(axis=1, keepdims=True))
+        yield start, lines, chance / chance.sum(axis=1, keepdims=True)
+        start = start[joined[end - 1] & (words.bounds[end] - words.bounds[np.minimum(start + 1, end)] < LONGEST)]
+        lines += 1
+
+
 def license_notices(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """doc_id, paragraph (its line number from 0), family, probability and overlap of every licence notice.
+    """doc_id, paragraph (its first line's number from 0), family, probability and overlap of every licence notice.
 
-    Paragraphs are lines. Whole texts are read; null and empty ones have no notices. The
-    model's ordinary paragraphs come from at most `sample` documents, chosen by hash.
+    Paragraphs are lines, or neighbouring lines where no line is a notice by itself. Whole
+    texts are read; null and empty ones have no notices. The model's ordinary paragraphs
+    come from at most `sample` documents, chosen by hash.
     """
     drawn = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(sample).toArrow()["text"].to_pylist()
     known = [set(t.lower().split()) for group in TEMPLATES.values() for t in group]
@@ -100,27 +138,26 @@ def license_notices(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     sets = {family: [set(split_words(pa.array([t]), lower=True).hashes.tolist()) for t in TEMPLATES[family]] for family in TEMPLATES}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        telling = np.abs(weights[:-1, 1:]).max(axis=1) > 0
         for batch in batches:
             for rows in slices(batch):
                 texts = [t.split("\n") if t else [] for t in column(rows, "text").to_pylist()]
                 counts = np.array([len(t) for t in texts], np.int64)
-                lines = pa.array([line for text in texts for line in text], pa.string())
                 doc, first = np.repeat(np.arange(len(texts)), counts), np.repeat(np.cumsum(counts) - counts, counts)
-                bucket, owner, sizes = features(lines)
-                use = telling[bucket]
-                bucket, owner = bucket[use], owner[use]
-                value = 1 / np.sqrt(np.maximum(sizes, 1))
-                logits = np.stack([np.bincount(owner, weights[bucket, k], len(lines)) * value for k in range(len(FAMILIES))], axis=1) + weights[-1]
-                chance = np.exp(logits - logits.max(axis=1, keepdims=True)) if len(lines) else logits
-                chance /= chance.sum(axis=1, keepdims=True)
-                out = []
-                for at in np.flatnonzero(chance.argmax(axis=1) > 0) if len(lines) else ():
-                    family = FAMILIES[int(chance[at].argmax())]
-                    own = set(split_words(lines[int(at) : int(at) + 1], lower=True).hashes.tolist())
-                    overlap = max(len(own & template) / len(template) for template in sets[family])
-                    if overlap >= LEAST_OVERLAP:
-                        out.append((rows["doc_id"][int(doc[at])].as_py(), int(at - first[at]), family, float(chance[at].max()), overlap))
+                words = split_words(pa.array([line for text in texts for line in text], pa.string()), lower=True)
+                near = []
+                for starts, lines, chance in line_windows(words, doc, weights):
+                    best = chance.argmax(axis=1)
+                    for i in np.flatnonzero(best > 0):
+                        at, family = int(starts[i]), FAMILIES[best[i]]
+                        own = set(words.hashes[words.bounds[at] : words.bounds[at + lines]].tolist())
+                        overlap = max(len(own & template) / len(template) for template in sets[family])
+                        if overlap >= LEAST_OVERLAP:
+                            near.append((lines > 1, -overlap, lines, at, family, float(chance[i, best[i]])))
+                out, taken = [], np.zeros(len(doc), bool)
+                for _, overlap, lines, at, family, probability in sorted(near):
+                    if not taken[at : at + lines].any():
+                        taken[at : at + lines] = True
+                        out.append((rows["doc_id"][int(doc[at])].as_py(), int(at - first[at]), family, probability, -overlap))
                 kinds = (pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64())
                 yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in out], kind) for n, kind in enumerate(kinds)], ["doc_id", "paragraph", "family", "probability", "overlap"])
 

@@ -178,6 +178,20 @@ def test_licences_are_named_and_ordinary_text_is_not(spark):
     assert {r["doc_id"]: (r["paragraph"], r["family"]) for r in found} == {30 + i: (1, f) for i, f in enumerate(licenses.TEMPLATES)}
 
 
+def test_wrapped_licence_notices_are_found_once(spark):
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    narrow = "Permission is hereby\ngranted, free of charge,\nto any person obtaining\na copy of this software\nand associated\ndocumentation files."
+    plain = ["The ship left the port at noon.\nNobody saw it again."] * 30
+    notes = ["A tool.\n\n" + note + "\n\nThe end." for note in (gpl, bsd, narrow, "# " + gpl.replace("\n", "\n# "))]
+    found = licenses.license_notices(_table(spark, [*plain, *notes])).collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(30, 2, "gpl"), (31, 2, "bsd"), (32, 2, "mit"), (33, 2, "gpl")]
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     # Chat turns made up for this test.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 3, None, "?"), (2, 0, None, "alone")]
