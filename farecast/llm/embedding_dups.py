@@ -2,8 +2,9 @@
 
 Iterative quantisation learns a rotation of the principal directions under which signs are
 balanced and lose little. The signs of a rotated vector are its code. Near vectors differ
-in few bits, so they agree completely on at least one of several subsets of bits, each the
-key of one table. All vectors that share a key are compared by the cosine of their original
+in few bits, so they agree completely on at least one of several blocks of bits, each the
+key of one table. No two tables share bits: more tables need more rotations, and their
+number follows from how many pairs right at the threshold are found. All vectors that share a key are compared by the cosine of their original
 values in double precision; the codes decide only who meets.
 """
 
@@ -23,37 +24,75 @@ from farecast.session import checkpoint_dir
 LEAST_COSINE = 0.98
 SAMPLE = 20_000  # vectors that the rotation is learned from; all vectors are indexed
 MISS = 0.005  # share of links right at the threshold that all tables together may miss
-MOST_BITS = 64
+MOST_BITS = 64  # of one rotation
+LEARNED = 8  # rotations that are learned; further ones are random, so that they can't repeat each other
+PAIRS = 20_000  # made right at the threshold, to measure misses
 CROWD = 4_096  # vectors of one key that are compared as one piece
 
 
-def learn_rotation(vectors: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and projection whose signs are the code of unit vectors with this many components."""
-    width = vectors.shape[1]
-    bits = min(width, MOST_BITS)
-    centre = vectors.mean(axis=0)
-    _, _, axes = np.linalg.svd(np.cov((vectors - centre).T).reshape(width, width))
-    plane = axes[:bits].T
-    flat = (vectors - centre) @ plane
-    turn = np.linalg.qr(np.random.default_rng(7).normal(size=(bits, bits)))[0]
+Codes = tuple[np.ndarray, np.ndarray, int]  # centre, planes of all tables, and bits of a key
+
+
+def learn_rotation(flat: np.ndarray, draw: np.random.Generator, rounds: int = 40) -> np.ndarray:
+    """A rotation of centred vectors after which signs lose little; random without rounds."""
+    turn = np.linalg.qr(draw.normal(size=(flat.shape[1], flat.shape[1])))[0]
     for _ in range(rounds):
         left, _, right = np.linalg.svd(np.where(flat @ turn >= 0, 1.0, -1.0).T @ flat)
         turn = (left @ right).T
-    return centre, plane @ turn
+    return turn
+
+
+def pairs_at(vectors: np.ndarray, cosine: float, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors and partners at this cosine: half of them in any direction, half in directions in which the vectors differ."""
+    one = vectors[draw.integers(len(vectors), size=PAIRS)]
+    away = draw.normal(size=one.shape)
+    half = PAIRS // 2
+    some = draw.integers(len(vectors), size=half)
+    away[half:] = vectors[some] - vectors[(some + draw.integers(1, len(vectors), size=half)) % len(vectors)]
+    away -= (away * one).sum(axis=1, keepdims=True) * one
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    other = cosine * one + math.sqrt(max(0.0, 1 - cosine**2)) * away
+    return one, other / np.linalg.norm(other, axis=1, keepdims=True)
 
 
-def table_masks(count: int, cosine: float, bits: int) -> np.ndarray:
-    """Bits of each table's key: enough bits to keep keys rare among `count` vectors, enough tables to find links."""
-    width = min(bits, max(10, math.ceil(math.log2(count + 1)) - 2))
-    agree = (1 - math.acos(min(1.0, cosine)) / math.pi) ** width
-    tables = 1 if agree >= 1 - MISS else math.ceil(math.log(MISS) / math.log(1 - agree))
-    draw = np.random.default_rng(11)
-    masks = []
-    while len(masks) < tables:  # every bit serves about as many tables
-        order = np.concatenate([draw.permutation(bits) for _ in range(width)])
-        for start in range(0, len(order) - width + 1, width):
-            masks.append(sum(1 << int(b) for b in set(order[start : start + width].tolist())))
-    return np.array(masks[:tables], np.uint64)
+def table_keys(vectors: np.ndarray, codes: Codes) -> np.ndarray:
+    """Each vector's key in every table."""
+    centre, planes, bits = codes
+    signs = ((vectors - centre) @ planes >= 0).reshape(len(vectors), -1, bits)
+    return (signs.astype(np.uint32) << np.arange(bits, dtype=np.uint32)).sum(axis=2, dtype=np.uint32)
+
+
+def learn_codes(vectors: np.ndarray, count: int, cosine: float) -> Codes:
+    """Enough bits to keep keys rare among `count` vectors like these unit vectors, enough tables to find links.
+
+    Angles are wider as seen from the vectors' mean. Where most vectors are so near to it
+    that links would look like any other pair, codes are taken from the origin instead.
+    Learning moves its own vectors away from where signs change, so misses are measured on
+    vectors that it has not seen.
+    """
+    unseen = vectors
+    if len(vectors) > 3:
+        vectors, unseen = vectors[::2], vectors[1::2]
+    draw = np.random.default_rng(7)
+    bits = min(32, max(10, math.ceil(math.log2(count + 1)) - 2))
+    centre = vectors.mean(axis=0)
+    if np.median(np.linalg.norm(vectors - centre, axis=1)) < 2 * math.sqrt(max(0.0, 2 - 2 * cosine)):
+        centre = np.zeros_like(centre)
+    width = vectors.shape[1]
+    _, _, axes = np.linalg.svd(np.cov((vectors - vectors.mean(axis=0)).T).reshape(width, width))
+    plane = axes[:MOST_BITS].T
+    flat = (vectors - centre) @ plane
+    one, other = pairs_at(unseen, cosine, draw)
+    found, planes, turns, tables = np.zeros(PAIRS, bool), np.zeros((width, 0)), 0, 0
+    while True:
+        while planes.shape[1] < (tables + 1) * bits:
+            planes = np.hstack([planes, plane @ learn_rotation(flat, draw, 40 if turns < LEARNED else 0)])
+            turns += 1
+        own = centre, planes[:, tables * bits : (tables + 1) * bits], bits
+        found |= (table_keys(one, own) == table_keys(other, own))[:, 0]
+        tables += 1
+        if found.reshape(2, -1).mean(axis=1).min() >= 1 - MISS:
+            return centre, planes[:, : tables * bits], bits
 
 
 def _decoded(column: pa.Array) -> list[np.ndarray]:
@@ -84,10 +123,10 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "label", "embedding").where("label is not null and embedding is not null").mapInArrow(normalise, "vec_id long, label string, unit binary")
 
 
-def compare(ids: np.ndarray, units: np.ndarray, copies: np.ndarray, codes: np.ndarray, sides: np.ndarray, table: int, masks: np.ndarray, cosine: float) -> tuple[np.ndarray, list[tuple[int, int]]]:
+def compare(ids: np.ndarray, units: np.ndarray, copies: np.ndarray, found: np.ndarray, sides: np.ndarray, table: int, cosine: float) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """Links among vectors that share a key: for each the copies it links with, and pairs that connect them all.
 
-    A pair that an earlier table brought together counts there. With two sides, only
+    `found` has the vectors' keys in all tables. A pair that an earlier table brought together counts there. With two sides, only
     vectors of different sides are compared.
     """
     count, root, pairs = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
@@ -100,10 +139,9 @@ def compare(ids: np.ndarray, units: np.ndarray, copies: np.ndarray, codes: np.nd
         a, b = np.nonzero(near)
         if not len(a):
             continue
-        differ = codes[start + a] ^ codes[b]
         fresh = np.ones(len(a), bool)
-        for mask in masks[:table]:
-            fresh &= (differ & mask) != 0
+        for earlier in found.T[:table]:
+            fresh &= earlier[start + a] != earlier[b]
         a, b = a[fresh] + start, b[fresh]
         count += np.bincount(a, copies[b], len(ids)).astype(np.int64)
         for one in np.unique(a):
@@ -129,24 +167,23 @@ def near_duplicates(vectors: DataFrame, cosine: float = LEAST_COSINE, sample: in
     total = classes.count()
     drawn = _decoded(classes.orderBy(F.xxhash64("class_id")).select("unit").limit(sample).toArrow()["unit"])
     widths = {len(v) for v in drawn}
-    models = {w: learn_rotation(np.stack([v for v in drawn if len(v) == w])) for w in widths if sum(len(v) == w for v in drawn) > 1}
-    masks = {w: table_masks(total, cosine, min(w, MOST_BITS)) for w in widths}
+    models = {w: learn_codes(np.stack([v for v in drawn if len(v) == w]), total, cosine) for w in widths if sum(len(v) == w for v in drawn) > 1}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, keys = [], []
-            for unit in _decoded(batch["unit"]):
-                width = len(unit)
-                bits = min(width, MOST_BITS)
-                centre, turn = models.get(width) or (np.zeros(width), np.eye(width)[:, :bits])
-                signs = (unit - centre) @ turn >= 0
-                code = int((signs.astype(np.uint64) << np.arange(bits, dtype=np.uint64)).sum())
-                own = masks[width] if width in masks else table_masks(total, cosine, bits)
-                codes.append(np.uint64(code).astype(np.int64))
-                keys.append([int(np.uint64(code & int(m)).astype(np.int64)) for m in own])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], [*batch.schema.names, "code", "found"])
-
-    coded = classes.mapInArrow(encode, "label string, unit binary, class_id long, copies long, code long, found array<long>")
+            units = _decoded(batch["unit"])
+            lengths = np.array([len(u) for u in units])
+            keys: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(units)
+            for width in np.unique(lengths).tolist():
+                if width not in models:  # too rare for the sample
+                    any_way = np.random.default_rng(5).normal(size=(1000, width))
+                    models[width] = learn_codes(any_way / np.linalg.norm(any_way, axis=1, keepdims=True), total, cosine)
+                rows = np.flatnonzero(lengths == width)
+                for row, own in zip(rows, table_keys(np.stack([units[i] for i in rows]), models[width])):
+                    keys[row] = own
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([k.tobytes() for k in keys], pa.binary()), pa.array([k.astype(np.int64) for k in keys], pa.list_(pa.int64()))], [*batch.schema.names, "code", "found"])
+
+    coded = classes.mapInArrow(encode, "label string, unit binary, class_id long, copies long, code binary, found array<long>")
     filed = coded.select("*", F.posexplode("found").alias("tab", "found_key")).select(
         "class_id", "copies", "code", "unit", "tab", F.xxhash64("label", F.length("unit"), "tab", "found_key").alias("key")
     )
@@ -162,17 +199,15 @@ def near_duplicates(vectors: DataFrame, cosine: float = LEAST_COSINE, sample: in
         def judged(table: pa.Table) -> pa.RecordBatch:
             keys = table["key"].to_numpy()
             columns = [table[n].to_numpy() for n in ("class_id", "copies", "side", "tab")]
-            codes = table["code"].to_numpy().view(np.uint64)
-            packed = table["unit"].to_pylist()
+            codes, packed = table["code"].to_pylist(), table["unit"].to_pylist()
             edges = np.flatnonzero(np.diff(keys, prepend=keys[:1] ^ 1, append=keys[-1:] ^ 1))
             out: list[tuple[int, int, int]] = []
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 if b - a > 1:
                     ids, copies, sides, tabs = (c[a:b] for c in columns)
                     units = np.frombuffer(b"".join(packed[a:b]), np.float64).reshape(b - a, -1)
-                    own = masks.get(units.shape[1])
-                    own = own if own is not None else table_masks(total, cosine, min(units.shape[1], MOST_BITS))
-                    counts, pairs = compare(ids, units, copies, codes[a:b], sides, int(tabs[0]), own, cosine)
+                    found = np.frombuffer(b"".join(codes[a:b]), np.uint32).reshape(b - a, -1)
+                    counts, pairs = compare(ids, units, copies, found, sides, int(tabs[0]), cosine)
                     out += [(int(i), int(i), int(n)) for i, n in zip(ids, counts) if n]
                     out += [(x, y, 0) for x, y in pairs]
             return pa.RecordBatch.from_arrays([pa.array([r[n] for r in out], pa.int64()) for n in range(3)], ["a", "b", "n"])

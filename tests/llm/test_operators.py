@@ -125,6 +125,20 @@ def test_near_duplicate_vectors_match_brute_force(spark, monkeypatch):
     assert {r[0]: tuple(r)[1:] for r in got} == want
 
 
+@pytest.mark.parametrize("off_centre", [0, 0.7, 0.99])
+def test_few_links_at_the_threshold_are_missed_among_millions(off_centre):
+    draw = np.random.default_rng(8)
+    around = draw.normal(size=(4000, 64))
+    around[:, 0] = 0
+    vectors = around / np.linalg.norm(around, axis=1, keepdims=True) * (1 - off_centre**2) ** 0.5
+    vectors[:, 0] = off_centre
+    codes = embedding_dups.learn_codes(vectors[:2000], 10_000_000, 0.98)
+    one, other = embedding_dups.pairs_at(vectors[2000:], 0.98, draw)
+    assert np.allclose((one * other).sum(axis=1), 0.98) and codes[2] >= 22
+    met = (embedding_dups.table_keys(one, codes) == embedding_dups.table_keys(other, codes)).any(axis=1)
+    assert met.mean() > 0.992
+
+
 def test_leaks_are_found_up_to_the_edit_budget(spark):
     draw = random.Random(2)
     words = ["".join(draw.choice("abcdefghilmnorstu") for _ in range(draw.randrange(2, 9))) for _ in range(400)]
