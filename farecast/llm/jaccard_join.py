@@ -15,7 +15,11 @@ families that may hold links at all, and pivots then work where distances differ
 3. A large family is divided around a pivot into rings of distance, one radius wide. Links
    run within a ring or into the next, so each ring also gets the texts of the ring before
    it; what lies within the radius is linked to the pivot and goes on only as that border.
-   Rings that are still large are divided again, around other pivots.
+   Rings that are still large are divided again, around other pivots. Rings of nothing but
+   border texts have no new links and are dropped.
+   Near-copies are all about as far from any pivot, so rings don't divide them. Many pivots at
+   once then connect most of such a family. What is left to find are links of the other texts,
+   so only those are compared, piece by piece, with each other and with the connected ones.
 4. Small families and rings are joined in one task each, again by pivots: the distances to
    those already compared rule out most of the remaining pairs.
 """
@@ -39,6 +43,7 @@ SHINGLE = 3
 PERCENT = 90
 FAMILY_SHINGLES = 4_000_000  # of all members together; a larger family is divided first
 COMPARISONS = 200_000_000  # of shingles in a family, if each text were a pivot; above that it is narrowed first
+PIVOTS = 64  # at once, in a family that rings don't divide
 COUNTERS = 1 << 21  # of shingle frequencies, whatever the number of texts
 COUNTER_PIECES = 32
 SETS = "doc_id long, n_shingles long, print long, shingles binary"
@@ -236,24 +241,29 @@ def linked(common: np.ndarray, sizes: np.ndarray, size: int, percent: int) -> np
     return 100 * common >= percent * (sizes + size - common)
 
 
-def join_family(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def join_family(ids: np.ndarray, sets: list[np.ndarray], percent: int, known: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect whatever an exact join of all pairs connects.
 
     Texts become pivots in turn. A pivot is compared only with texts that are not yet
     connected to it and whose distances to all earlier pivots are within the radius of its own.
+    Texts with the same number in `known` are connected from the start.
     """
     count = len(ids)
     sizes = np.array([len(s) for s in sets])
     every, owner = np.concatenate(sets), np.repeat(np.arange(count), sizes)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    group, links = np.arange(count), []
+    group, links = np.arange(count) if known is None else np.unique(known, return_inverse=True)[1], []
+    most = np.bincount(group)[group] * 2 > count
     radius = 1 - percent / 100 + 1e-9
     seen: list[np.ndarray] = []
     done = np.zeros(count, bool)
-    # Texts of middling size first: they tend to be near to most of their family.
-    for pivot in np.argsort(np.abs(sizes - np.median(sizes)), kind="stable"):
+    # Texts of middling size first: they tend to be near to most of their family. Those that
+    # are mostly connected come last, when few others are left to compare them with.
+    for pivot in np.lexsort((np.abs(sizes - np.median(sizes)), most)):
         done[pivot] = True
         near = ~done & (group != group[pivot])
+        if not near.any():
+            continue
         for far in seen:
             near &= ~(np.abs(far - far[pivot]) > radius)
         if not near.any():
@@ -299,10 +309,60 @@ def _ring_links(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     measured = beside.mapInArrow(measure, "family long, doc_id long, n_shingles long, shingles binary, pivot_id long, far double, near boolean").checkpoint()
     links = measured.where("near").select(F.col("doc_id").alias("a"), F.col("pivot_id").alias("b"))
     ring = F.when(F.col("near"), 0).otherwise(F.greatest(F.lit(1), F.floor(F.col("far") / radius - 1e-9)))
-    rings = measured.where("doc_id != pivot_id").select(F.col("family"), "doc_id", "n_shingles", "shingles", F.explode(F.array(ring, ring + 1)).alias("ring")).where("ring > 0")
+    placed = measured.where("doc_id != pivot_id").withColumn("own", ring)
+    filled = placed.where("own > 0").select("family", F.col("own").alias("ring")).distinct()
+    rings = placed.select("family", "doc_id", "n_shingles", "shingles", F.explode(F.array(F.col("own"), F.col("own") + 1)).alias("ring")).join(filled, ["family", "ring"], "left_semi")
     return links, rings.select(F.xxhash64("family", "ring", F.lit(1)).alias("family"), "doc_id", "n_shingles", "shingles")
 
 
+def _pivot_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links of all members to many pivots of their family. Only the pivots' sets travel."""
+    drawn = members.groupBy("family", F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS)).alias("turn")).agg(F.min_by(F.struct("doc_id", "shingles"), F.xxhash64("doc_id", "family")).alias("pivot"))
+    pivots: dict[int, list[tuple[int, bytes]]] = {}
+    for family, (pivot, shingles) in drawn.select("family", "pivot").collect():
+        pivots.setdefault(family, []).append((pivot, bytes(shingles)))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            families, ids, sizes = (batch[n].to_numpy() for n in ("family", "doc_id", "n_shingles"))
+            every, bounds = _all_shingles(batch), np.concatenate([[0], np.cumsum(sizes)])
+            found = [np.zeros((2, 0), np.int64)]
+            for family in np.unique(families).tolist():
+                rows = np.flatnonzero(families == family)
+                hashes = np.concatenate([every[bounds[i] : bounds[i + 1]] for i in rows])
+                owner = np.repeat(np.arange(len(rows)), sizes[rows])
+                for pivot, packed in pivots[family]:
+                    own = np.frombuffer(packed, np.uint64)
+                    common = np.bincount(owner[exchange.among(hashes, own)], minlength=len(rows))
+                    near = ids[rows[linked(common, sizes[rows], len(own), percent)]]
+                    found.append(np.stack([near, np.full(len(near), pivot)]))
+            links = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
+
+    return members.select("family", "doc_id", "n_shingles", "shingles").mapInArrow(measure, "a long, b long")
+
+
+def divided(members: DataFrame, percent: int, largest: int) -> tuple[DataFrame, DataFrame]:
+    """Divide families that rings don't: links to many pivots, and members of the tasks that find all others.
+
+    Texts outside their family's largest connected group and those in it are cut into pieces of
+    half a task. Each piece from outside meets every piece; those of the group don't meet each other.
+    """
+    links = _pivot_links(members, percent).checkpoint()
+    groups = connected_components(links).withColumnRenamed("id", "doc_id")
+    known = members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
+    sums = known.groupBy("family", "component").agg(F.sum("n_shingles").alias("total"))
+    sums = sums.groupBy("family").agg(F.max_by("component", F.struct("total", "component")).alias("main"), F.max("total").alias("inside"), F.sum("total").alias("total"))
+    half = max(1, largest // 2)
+    pieces = sums.select("family", "main", F.ceil((F.col("total") - F.col("inside")) / half).alias("outer"), F.ceil(F.col("inside") / half).alias("inner")).where("outer > 0")
+    inside, number = F.col("component") == F.col("main"), F.xxhash64("doc_id", F.lit(5))
+    piece = F.when(inside, F.col("outer") + F.pmod(number, F.col("inner"))).otherwise(F.pmod(number, F.col("outer")))
+    others = F.sequence(F.lit(0).cast("long"), F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
+    met = known.join(F.broadcast(pieces), "family").withColumn("piece", piece).withColumn("other", F.explode(others)).where("piece != other")
+    task = F.xxhash64("family", F.least("piece", "other"), F.greatest("piece", "other"))
+    return links, met.select(task.alias("family"), "doc_id", "n_shingles", "shingles", "component")
+
+
 def _narrower(members: DataFrame, percent: int) -> DataFrame:
     """Divide families that would take too many comparisons: only texts with a rare shingle in common stay together.
 
@@ -326,7 +386,8 @@ def exact_links(members: DataFrame, percent: int, largest: int = FAMILY_SHINGLES
 
     def join(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-        links = join_family(table["doc_id"].to_numpy(), sets, percent)
+        known = table["component"].to_numpy() if "component" in table.column_names else None
+        links = join_family(table["doc_id"].to_numpy(), sets, percent, known)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     found = []
@@ -336,13 +397,17 @@ def exact_links(members: DataFrame, percent: int, largest: int = FAMILY_SHINGLES
         sizes = members.groupBy("family").agg(F.sum("n_shingles").alias("total"), F.count("doc_id").alias("count")).where("count > 1")
         large = sizes.where(F.col("total") > largest).checkpoint()
         left = tuple(large.agg(F.count("total"), F.sum("total")).first())
-        stuck = before is not None and left[0] > 0 and left[1] >= before
-        small = members.join(sizes if stuck else sizes.where(F.col("total") <= largest), "family", "left_semi")
+        small = members.join(sizes.where(F.col("total") <= largest), "family", "left_semi")
         found.append(small.groupBy("family").applyInArrow(join, schema))
-        if not left[0] or stuck:
+        if not left[0]:
+            break
+        wide = members.join(large, "family", "left_semi")
+        if before is not None and 4 * left[1] > 3 * before:  # rings hardly divide what is left
+            links, tasks = divided(wide, percent, largest)
+            found += [links, tasks.groupBy("family").applyInArrow(join, schema)]
             break
         before = left[1]
-        links, members = _ring_links(members.join(large, "family", "left_semi"), percent)
+        links, members = _ring_links(wide, percent)
         found.append(links)
     links = found[0]
     for more in found[1:]:

@@ -110,6 +110,24 @@ def test_jaccard_groups_match_brute_force(spark, texts, percent, largest, compar
     assert {r[0]: (r[1], r[2]) for r in jaccard_join.similar_groups(_table(spark, texts), percent).collect()} == want
 
 
+def test_no_task_gets_a_whole_family_of_near_copies(spark):
+    draw = np.random.default_rng(12)
+    base = draw.integers(1, 1 << 62, 200).astype(np.uint64)
+    sets = {}
+    for i in range(300):  # most are linked with each other, some only with a few or none
+        own = base.copy()
+        changed = draw.choice(200, 4 if i % 10 else draw.integers(5, 12), replace=False)
+        own[changed] = draw.integers(1, 1 << 62, len(changed)).astype(np.uint64)
+        sets[i] = np.unique(own)
+    members = spark.createDataFrame([(1, i, len(s), s.tobytes()) for i, s in sets.items()], "family long, doc_id long, n_shingles long, shingles binary")
+    common = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a in sets for b in sets if a < b}
+    want = _groups([p for p, n in common.items() if 100 * n >= 90 * (len(sets[p[0]]) + len(sets[p[1]]) - n)], sets)
+    assert 1 < len(set(want.values())) < 30
+    assert _groups(map(tuple, jaccard_join.exact_links(members, 90, 20_000).collect()), sets) == want
+    tasks = jaccard_join.divided(members, 90, 20_000)[1].groupBy("family").agg(F.sum("n_shingles")).collect()
+    assert tasks and max(r[1] for r in tasks) < 25_000
+
+
 def test_near_duplicate_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dups, "CROWD", 7)
     draw = np.random.default_rng(3)
