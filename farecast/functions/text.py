@@ -69,6 +69,11 @@ def parse_flag(c: Column | str, true_text: str = "t") -> Column:
     return _col(c).eqNullSafe(F.lit(true_text))
 
 
+def is_number(text: Column) -> Column:
+    """True when the text, edge white space aside, is a plain decimal number; null for null."""
+    return F.regexp_replace(text, _EDGE_SPACE, "").rlike(_NUMBER_PATTERN)
+
+
 def strict_double(text: Column, what: str) -> Column:
     """Read text as a decimal number; null stays null and anything else fails the job.
 
@@ -76,8 +81,7 @@ def strict_double(text: Column, what: str) -> Column:
     plain decimal number raises an error naming ``what`` and the value.
     """
     trimmed = F.regexp_replace(text, _EDGE_SPACE, "")
-    ok = trimmed.rlike(_NUMBER_PATTERN)
-    return F.when(text.isNull(), F.lit(None).cast("double")).when(ok, trimmed.cast("double")).otherwise(
+    return F.when(text.isNull(), F.lit(None).cast("double")).when(is_number(text), trimmed.cast("double")).otherwise(
         F.raise_error(F.concat(F.lit(f"{what}: not a number: '"), text, F.lit("'"))).cast("double")
     )
 
@@ -89,14 +93,23 @@ def strict_long(text: Column, what: str) -> Column:
     )
 
 
+def percentage_digits(c: Column | str) -> Column:
+    """Percentage text without its signs, null when missing."""
+    return F.translate(null_if_missing(c), "%", "")
+
+
+def money_digits(c: Column | str) -> Column:
+    """Money text without its signs and separators, null when missing."""
+    return F.translate(null_if_missing(c), "$,", "")
+
+
 def parse_percentage(c: Column | str, what: str = "percentage") -> Column:
     """Percentage text such as ``87%`` as the fraction 0.87.
 
     Missing tokens give null; every ``%`` is removed, the rest is read as a number
     and divided by 100. Ranges are not checked.
     """
-    c = _col(c)
-    return strict_double(F.translate(null_if_missing(c), "%", ""), what) / F.lit(100.0)
+    return strict_double(percentage_digits(c), what) / F.lit(100.0)
 
 
 def parse_money(c: Column | str, what: str = "money") -> Column:
@@ -105,5 +118,4 @@ def parse_money(c: Column | str, what: str = "money") -> Column:
     Missing tokens give null; every ``$`` and ``,`` is removed and the rest is read
     as a number, with no rounding.
     """
-    c = _col(c)
-    return strict_double(F.translate(null_if_missing(c), "$,", ""), what)
+    return strict_double(money_digits(c), what)

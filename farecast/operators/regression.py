@@ -226,6 +226,74 @@ def fit_linear_by_group(df: DataFrame, group: str, features: Sequence[str], labe
     return moments.mapInPandas(solve_batches, out_schema)
 
 
+@dataclass(frozen=True)
+class Moments:
+    """All that a fit needs to know of some rows: their number, means, and sums of products about the means.
+
+    The moments of two parts of a table add up to those of both, so parts that are read once
+    serve any number of fits. ``products`` has a row per feature; the label is the last column.
+    """
+
+    n: int
+    means: np.ndarray
+    products: np.ndarray
+
+    def __add__(self, other: Moments) -> Moments:
+        n = self.n + other.n
+        if not n:
+            return self
+        step = other.means - self.means
+        products = self.products + other.products + np.outer(step[:-1], step) * (self.n * other.n / n)
+        return Moments(n, self.means + step * (other.n / n), products)
+
+    def fit(self, features: Sequence[str], keep: Sequence[str] | None = None) -> LinearModel:
+        """The least-squares model of these rows; with ``keep``, of those among its features alone."""
+        if not self.n:
+            raise ValueError("cannot fit a model on no rows")
+        kept = tuple(features if keep is None else keep)
+        at = [list(features).index(f) for f in kept]
+        beta = min_norm_solve(self.products[np.ix_(at, at)] / self.n, self.products[at, -1] / self.n, means=self.means[at])
+        return LinearModel(kept, float(self.means[-1] - beta @ self.means[at]), tuple(float(b) for b in beta))
+
+
+def moments_by_group(df: DataFrame, group: str, features: Sequence[str], label: str) -> dict:
+    """The moments of each group's rows, in one pass; meant for few groups, as they come to the driver."""
+    features = tuple(features)
+    require_columns(df, [group, *features, label], "training data")
+    p = len(features)
+    found = {}
+    for row in df.groupBy(F.col(_q(group)).alias("_group")).agg(*moment_aggregates(features, label)).collect():
+        if row["n_complete"] != row["n_rows"]:
+            raise ValueError("cannot fit: some rows have a missing feature or label value")
+        products = np.zeros((p, p + 1))
+        for i in range(p):
+            products[i, p] = row[f"cy_{i}"]
+            for j in range(i, p):
+                products[i, j] = products[j, i] = row[f"c_{i}_{j}"]
+        means = np.array([*(row[f"mean_{i}"] for i in range(p)), row["mean_y"]], dtype=float)
+        found[row["_group"]] = Moments(row["n_rows"], means, products * row["n_rows"])
+    return found
+
+
+def predict_by_group(df: DataFrame, group: str, models: dict, name: str = "prediction") -> DataFrame:
+    """Add the prediction of each row's own model, chosen by ``group``; null for groups without one.
+
+    All models have the same features. The table of models, one row per group, is sent to the rows.
+    """
+    if not models:
+        return df.withColumn(name, F.lit(None).cast("double"))
+    features = next(iter(models.values())).features
+    require_columns(df, [group, *features], "scoring data")
+    schema = T.StructType([T.StructField("_model_group", df.schema[group].dataType), T.StructField("_weights", T.ArrayType(T.DoubleType()))])
+    rows = [(key, [model.intercept, *model.coefficients]) for key, model in models.items()]
+    table = F.broadcast(df.sparkSession.createDataFrame(rows, schema))
+    value = F.col("_weights")[0]
+    for i, f in enumerate(features):
+        value = value + F.col("_weights")[i + 1] * _x(f)
+    joined = df.join(table, F.col(_q(group)).eqNullSafe(F.col("_model_group")), "left")
+    return joined.withColumn(name, value).drop("_model_group", "_weights")
+
+
 def predict(df: DataFrame, model: LinearModel, name: str = "prediction") -> DataFrame:
     """Add the model's prediction as a column; a map-only projection."""
     require_columns(df, model.features, "scoring data")

@@ -27,9 +27,9 @@ from farecast.operators.split import approx_split, split_sizes
 from farecast.operators.validate import column_report
 from farecast.plans import model as model_plan
 from farecast.plans import prepare as prep
-from farecast.plans import report
+from farecast.plans import report, validation
 from farecast.plans.run import RawInputs, run_all, summary_frame
-from farecast.session import checkpoint_dir, scratch_dir
+from farecast.session import scratch_dir
 from farecast.sources.parquet import read_complete_parquet, write_parquet
 from farecast.sources.versions import load_all_versions, save_version
 
@@ -193,14 +193,14 @@ def model_input_type_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_input_columns(spark: SparkSession, folder: str, columns) -> DataFrame:
-    """A projection of the model input, written once to the checkpoint folder.
+    """A projection of the model input, stored once in the checkpoint folder.
 
     Jobs that pass over the model input several times (split, fit then score)
-    read this copy instead of repeating the joins; it also fixes the partitioning
-    the exact split's tie handling relies on, and survives lost executors.
+    read this copy instead of repeating the joins, and of it only the columns they
+    need. It survives lost executors.
     """
-    checkpoint_dir(spark)
-    return model_input(spark, folder).select(*columns).checkpoint(eager=True)
+    path = scratch_dir(spark, "model-columns")
+    return read_complete_parquet(spark, write_parquet(model_input(spark, folder).select(*columns), path))
 
 
 _MODEL_COLUMNS = ("review_id", *config.FEATURES, config.LABEL)
@@ -409,9 +409,29 @@ def evaluate_latest(spark: SparkSession, folder: str, out_dir: str | None = None
     return model_plan.evaluate_latest(spark, stored, f"{base}/models")
 
 
+def monthly_retraining(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The price model refitted after each month of reviews, each model first tried on the month after it."""
+    base = _out(spark, out_dir, "retrain")
+    table = model_input_columns(spark, folder, ("submitted_at", *config.FEATURES, config.LABEL))
+    return validation.retrain_by_period(table, validation.utc_month("submitted_at"), f"{base}/models").withColumnRenamed("period", "month")
+
+
+def cross_validated_prices(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every model-input row priced by a model that never saw its shuttle."""
+    base = _out(spark, out_dir, "cross-validation")
+    table = model_input_columns(spark, folder, ("shuttle_id", *_MODEL_COLUMNS))
+    scored = validation.cross_validate(table, "shuttle_id", f"{base}/reports/cross_validation")
+    return scored.select("review_id", "shuttle_id", config.LABEL, "fold", "prediction")
+
+
 # Model diagnostics
 
 
+def feature_worth(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit quality of the price model with all features, and without each of them."""
+    return validation.feature_ablation(model_input_columns(spark, folder, (*config.FEATURES, config.LABEL)))
+
+
 def price_residuals_by_company(spark: SparkSession, folder: str) -> DataFrame:
     """Per owning company: rows, mean residual (price - prediction), mean absolute and largest error.
 

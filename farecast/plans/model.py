@@ -109,6 +109,14 @@ def train_and_evaluate(
     return ModelRun(version, model, split, n_train, n_test, metrics["r2_score"], metrics["mae"], metrics["max_error"])
 
 
+def price_all(model_input: DataFrame, models_root: str, features=config.FEATURES, label: str = config.LABEL) -> DataFrame:
+    """Fit the model on all rows, save it as a new version, and return the rows with its ``prediction``."""
+    model = fit_linear(model_input, features, label)
+    version = save_version(model.to_frame(model_input.sparkSession), models_root)
+    log.info("model=%s fitted on all rows", version)
+    return predict(model_input, model)
+
+
 def log_metrics(model: str, n_train: int, metrics) -> None:
     """One log line with everything that a run measured."""
     log.info("model=%s train_rows=%d scored_rows=%d r2=%s mae=%s max_error=%s", model, n_train, metrics["n"], metrics["r2_score"], metrics["mae"], metrics["max_error"])

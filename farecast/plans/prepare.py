@@ -8,6 +8,7 @@ complete when its parts are, so each table is filtered before any join.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farecast import config
-from farecast.functions.text import null_missing_tokens
+from farecast.functions.text import is_number, money_digits, null_missing_tokens, percentage_digits
 from farecast.operators.clean import drop_incomplete, preprocess_companies, preprocess_shuttles
 from farecast.operators.joins import inner_join
 from farecast.operators.validate import MissingColumnError, check_input_columns, require_columns
 from farecast.sources.parquet import read_complete_parquet, write_parquet
 
+log = logging.getLogger(__name__)
+
 FORBIDDEN_COLUMNS = {"reviews": ("id",)}
 
 
@@ -159,17 +162,46 @@ def read_raw_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return null_missing_tokens(spark.read.schema(schema).parquet(path))
 
 
+def unreadable(companies: DataFrame, shuttles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The companies whose rating, and the shuttles whose price, is neither missing nor a number."""
+    rating, price = percentage_digits("company_rating"), money_digits("price")
+    return companies.where(~is_number(rating)), shuttles.where(~is_number(price))
+
+
+def readable(companies: DataFrame, shuttles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The companies and shuttles that :func:`unreadable` leaves."""
+    rating, price = percentage_digits("company_rating"), money_digits("price")
+    return companies.where(F.coalesce(is_number(rating), F.lit(True))), shuttles.where(F.coalesce(is_number(price), F.lit(True)))
+
+
+def set_aside(companies: DataFrame, shuttles: DataFrame, path: str) -> DataFrame:
+    """Store the rows whose rating or price can't be read, for repair, and return them.
+
+    One row each, repeats kept: table_name, id, column_name, raw_text (the text as
+    delivered) and raw_row, the whole row as JSON. Rows set aside earlier are replaced.
+    """
+    parts = []
+    for name, column, rows in zip(("companies", "shuttles"), ("company_rating", "price"), unreadable(companies, shuttles)):
+        whole = F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns]))
+        parts.append(rows.select(F.lit(name).alias("table_name"), "id", F.lit(column).alias("column_name"), F.col(column).alias("raw_text"), whole.alias("raw_row")))
+    write_parquet(parts[0].unionByName(parts[1]), path)
+    return read_complete_parquet(companies.sparkSession, path)
+
+
 def prepare(
     companies: DataFrame,
     shuttles: DataFrame,
     reviews: DataFrame,
     out_dir: str,
+    quarantine: bool = False,
 ) -> dict[str, str]:
     """Write cleaned companies, cleaned shuttles and the model input under ``out_dir``.
 
     Each output replaces an earlier one. The model input is built from the
     stored cleaned tables, which cuts the lineage between the stages.
-    Returns the three output paths.
+    A rating or price that can't be read stops the job; with ``quarantine``, its row is
+    set aside in a table of that name instead, and the others are prepared.
+    Returns the output paths.
     """
     spark = companies.sparkSession
     check_raw_columns(companies, shuttles, reviews)
@@ -178,6 +210,11 @@ def prepare(
         "shuttles": f"{out_dir.rstrip('/')}/shuttles",
         "model_input": f"{out_dir.rstrip('/')}/model_input",
     }
+    if quarantine:
+        paths["quarantine"] = f"{out_dir.rstrip('/')}/quarantine"
+        aside = set_aside(companies, shuttles, paths["quarantine"]).groupBy("table_name").count().collect()
+        log.info("rows set aside: %s", {row["table_name"]: row["count"] for row in aside})
+        companies, shuttles = readable(companies, shuttles)
     write_parquet(preprocess_companies(companies), paths["companies"])
     write_parquet(preprocess_shuttles(shuttles), paths["shuttles"])
     stored_companies = read_complete_parquet(spark, paths["companies"])

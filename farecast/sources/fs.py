@@ -36,6 +36,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that match a pattern such as ``folder/*/_SUCCESS``, in order; empty when none does."""
+    fs, hpattern = _fs_and_path(spark, pattern)
+    return sorted(st.getPath().toString() for st in fs.globStatus(hpattern) or [])
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the files directly under ``path``."""
     fs, hpath = _fs_and_path(spark, path)

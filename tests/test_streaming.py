@@ -1,11 +1,14 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from farecast import config
 from farecast.operators.clean import preprocess_companies, preprocess_shuttles
 from farecast.plans.prepare import model_input_table
 from farecast.plans.report import capacity_by_type
+from farecast.plans.run import RawInputs, run_all
+from farecast.sources.parquet import append_batch, appended_batches, read_complete_parquet, write_parquet
 from farecast.streaming.capacity import keep_capacity_current, latest_capacity
 from farecast.streaming.reviews import extend_model_input
 from farecast.streaming.workbooks import ingest_workbooks
@@ -84,7 +87,33 @@ def test_review_stream_equals_the_batch_model_input(spark, tmp):
     extend_model_input(spark, landing, shuttles, companies, f"{tmp}/out", f"{tmp}/ckpt")
     _land_parquet(spark, rows[30:], config.REVIEWS_SCHEMA, landing, "b")
     extend_model_input(spark, landing, shuttles, companies, f"{tmp}/out", f"{tmp}/ckpt")
-    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{tmp}/out").collect())
+    streamed = sorted(tuple(r) for r in read_complete_parquet(spark, f"{tmp}/out").collect())
     batch = model_input_table(shuttles, companies, spark.createDataFrame(rows, config.REVIEWS_SCHEMA))
     assert streamed == sorted(tuple(r) for r in batch.collect())
     assert len(streamed) > 0
+
+
+def test_batches_extend_a_table_once_and_go_when_it_is_replaced(spark, tmp):
+    write_parquet(spark.range(3), f"{tmp}/t")
+    assert append_batch(spark.range(3, 5), f"{tmp}/t", "day-1") and append_batch(spark.range(5, 6), f"{tmp}/t", "day-2")
+    assert not append_batch(spark.range(3, 5), f"{tmp}/t", "day-1")
+    spark.range(9).write.parquet(f"{tmp}/t/_appended/day-3")
+    os.remove(f"{tmp}/t/_appended/day-3/_SUCCESS")  # as a write that broke off leaves it
+    assert sorted(r["id"] for r in read_complete_parquet(spark, f"{tmp}/t").collect()) == list(range(6))
+    assert append_batch(spark.range(6, 7), f"{tmp}/t", "day-3")
+    assert sorted(r["id"] for r in read_complete_parquet(spark, f"{tmp}/t").collect()) == list(range(7))
+    write_parquet(spark.range(1), f"{tmp}/t")
+    assert appended_batches(spark, f"{tmp}/t") == [] and read_complete_parquet(spark, f"{tmp}/t").count() == 1
+    with pytest.raises(ValueError, match="batch name"):
+        append_batch(spark.range(1), f"{tmp}/t", "../elsewhere")
+
+
+def test_a_resumed_job_models_the_reviews_that_streamed_in(spark, sf001, tmp):
+    raw = RawInputs.from_folder(sf001)
+    first = run_all(spark, raw, f"{tmp}/job", stop_after="model")
+    same = run_all(spark, raw, f"{tmp}/job", resume=True, stop_after="model")
+    assert same["version"] == first["version"]
+    append_batch(read_complete_parquet(spark, f"{tmp}/job/model_input").limit(50), f"{tmp}/job/model_input", "late")
+    more = run_all(spark, raw, f"{tmp}/job", resume=True, stop_after="model")
+    assert more["model_input_rows"] == first["model_input_rows"] + 50 == more["n_train"] + more["n_test"]
+    assert more["version"] > first["version"]
