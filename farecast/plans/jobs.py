@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farecast import config
 from farecast.functions.text import null_missing_tokens, parse_flag, parse_money, parse_percentage
-from farecast.operators.aggregate import group_means, numeric_columns
+from farecast.operators.aggregate import cross_counts, cross_counts_wide, group_means, numeric_columns
 from farecast.operators.clean import drop_incomplete, preprocess_companies, preprocess_shuttles, select_features
 from farecast.operators.regression import (
     fit_linear,
@@ -28,10 +28,10 @@ from farecast.operators.validate import column_report
 from farecast.plans import model as model_plan
 from farecast.plans import prepare as prep
 from farecast.plans import report, validation
-from farecast.plans.run import RawInputs, run_all, summary_frame
+from farecast.plans.run import RawInputs, model_stage, prepare_stage, report_stage, run_all, summary_frame
 from farecast.session import scratch_dir
 from farecast.sources.parquet import read_complete_parquet, write_parquet
-from farecast.sources.versions import load_all_versions, save_version
+from farecast.sources.versions import load_all_versions, load_version, save_version
 
 log = logging.getLogger(__name__)
 
@@ -174,13 +174,13 @@ def ordered_capacity_report(spark: SparkSession, folder: str) -> DataFrame:
 def label_cross_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(actual, predicted, n) for the labels table: quality as actual, toxic as predicted."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    return report.label_confusion(labels)[0]
+    return cross_counts(labels, "quality", "toxic")
 
 
 def label_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The labels table's confusion matrix, one row per actual label."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    return report.label_confusion(labels)[1]
+    return cross_counts_wide(labels, "quality", "toxic")
 
 
 def model_input_type_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,6 +387,21 @@ def run_reporting(spark: SparkSession, folder: str, out_dir: str | None = None)
     return report.capacity_by_type(stored)
 
 
+def stages_by_command(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Preparation, modelling and reporting run one by one, each on what is stored; the rows of every stored output."""
+    base = _out(spark, out_dir, "stages")
+    counts = prepare_stage(spark, RawInputs.from_folder(folder), base)
+    rows = [("prepare", "preprocessed_companies", counts["companies"]), ("prepare", "preprocessed_shuttles", counts["shuttles"]), ("prepare", "model_input_table", counts["model_input"])]
+    saved = {"regressor": f"{base}/models"}
+    model_stage(spark, base)
+    report_stage(spark, base)
+    saved["shuttle_passenger_capacity_plot_exp"] = f"{base}/reports/shuttle_group_means"
+    saved["shuttle_passenger_capacity_plot_go"] = f"{base}/reports/capacity_by_type"
+    saved["dummy_confusion_matrix"] = f"{base}/reports/confusion_matrix"
+    rows += [("model" if name == "regressor" else "report", name, load_version(spark, root)[1].count()) for name, root in saved.items()]
+    return spark.createDataFrame(rows, "stage string, output_name string, n_rows bigint")
+
+
 def run_pricing_job(spark: SparkSession, folder: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
     """The whole job from the raw tables; one summary row."""
     base = _out(spark, out_dir, "job")

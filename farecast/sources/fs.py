@@ -7,6 +7,7 @@ Hadoop ``FileSystem`` so the same code runs on a laptop and on a cluster.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -42,6 +43,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(st.getPath().toString() for st in fs.globStatus(hpattern) or [])
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file under ``path`` is replaced, added or removed.
+
+    It covers every file's path, size and time of change; contents aren't read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    seen = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{seen[0]} files, {seen[1]}"
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the files directly under ``path``."""
     fs, hpath = _fs_and_path(spark, path)

@@ -139,7 +139,7 @@ def test_saved_capacity_report_keeps_report_positions(spark, sf001, tmp):
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
     assert [r["shuttle_type"] for r in rows] == sorted(r["shuttle_type"] for r in rows)
     _, matrix = load_version(spark, f"{root}/confusion_matrix")
-    assert sorted(tuple(r) for r in matrix.collect()) == [(0, 2, 3), (1, 3, 3)]
+    assert sorted(tuple(r) for r in matrix.collect()) == [(0, 0, 2), (0, 1, 3), (1, 0, 3), (1, 1, 3)]
 
 
 def test_review_months_do_not_follow_the_session_time_zone(spark, sf001):

@@ -1,11 +1,14 @@
+import csv
 import os
+import random
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
+from farecast.plans.ingest import write_counted
 from farecast.sources import fs
-from farecast.sources.csv import read_csv
+from farecast.sources.csv import read_csv, read_untyped_csv
 from farecast.sources.parquet import read_complete_parquet, write_parquet
 from farecast.sources.versions import (
     VersionExistsError,
@@ -118,3 +121,60 @@ def test_half_written_version_is_ignored(spark, tmp):
     assert list_versions(spark, root) == [done]
     newer = save_version(spark.createDataFrame([(2,)], "x int"), root)
     assert list_versions(spark, root) == [done, newer]
+
+
+@pytest.mark.parametrize("split_bytes", [7, 60, 1_000_000])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_records_are_whole_wherever_files_are_split(spark, tmp, split_bytes, line_end):
+    draw = random.Random(split_bytes)
+    # Made-up notes full of quotes, commas and line breaks.
+    rows = [[str(i), "".join(draw.choices(['"', ",", "\n", "é", "a ", "\n\n"], k=draw.randrange(25))) + "."] for i in range(60)]
+    os.makedirs(f"{tmp}/in")
+    for part in range(3):
+        with open(f"{tmp}/in/{part}.csv", "w", encoding="utf-8", newline="") as f:
+            writer = csv.writer(f, lineterminator=line_end)
+            writer.writerows([["id", 'a "note",\nof two lines'], *rows[part::3]])
+    settings = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        table = read_untyped_csv(spark, f"{tmp}/in")
+        assert table.dtypes == [("id", "bigint"), ('a "note",\nof two lines', "string")]
+        assert sorted([str(a), b] for a, b in table.collect()) == sorted(rows)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_files_with_other_columns_or_fields_fail(spark, tmp):
+    # Deliberately inconsistent files, made up for the test.
+    _write(f"{tmp}/a/1.csv", "id,note,score\n1,a,1\n")
+    _write(f"{tmp}/a/2.csv", "id,score,note\n1,1,a\n")
+    _write(f"{tmp}/b/1.csv", "id,note,score\n1,a,1,2\n")
+    for folder in ("a", "b"):
+        with pytest.raises(Exception, match="(?i)malformed"):
+            read_csv(spark, f"{tmp}/{folder}", SCHEMA).collect()
+
+
+def test_one_value_decides_the_type_of_a_column(spark, tmp):
+    columns = {
+        "whole": (["1", "-2", "NA"], "bigint"),
+        "big": (["1", "9223372036854775808", ""], "double"),
+        "point": (["1", "2.0", "null"], "double"),
+        "exponent": (["1", "1e3", "NULL"], "double"),
+        "word": (["1", "many", "2"], "string"),
+        "date": (["2026-01-01", "2026-01-02", "NaN"], "string"),
+        "none": (["NA", "", "#N/A"], "double"),
+    }
+    lines = [",".join(columns), *(",".join(v[i] for v, _ in columns.values()) for i in range(3))]
+    _write(f"{tmp}/t.csv", "\n".join(lines) + "\n")
+    table = read_untyped_csv(spark, f"{tmp}/t.csv")
+    assert table.dtypes == [(name, kind) for name, (_, kind) in columns.items()]
+    assert table.where("whole is null and none is null").count() == 1
+
+
+def test_missing_values_are_counted_while_a_table_is_written(spark, tmp):
+    df = spark.createDataFrame([(1, None, 1.0), (None, None, 2.0), (3, "a", None), (3, "a", None)], SCHEMA)
+    assert write_counted(df, f"{tmp}/t") == (4, {"id": 1, "note": 2, "score": 2})
+    assert write_counted(df.limit(0), f"{tmp}/t") == (0, {"id": 0, "note": 0, "score": 0})
