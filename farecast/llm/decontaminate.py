@@ -4,13 +4,14 @@ By the q-gram lemma a copy of an item with at most e edits keeps at least
 length + 1 - q * (e + 1) of the item's q-grams, all on neighbouring diagonals (position in
 the text less position in the item). So shared q-grams are counted in bands of diagonals
 that overlap by half; bands that reach the bound are verified by a banded alignment, which
-gives the exact number of edits.
+gives the exact number of edits. Items too short for that are found word for word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from farecast.llm.words import column, slices
 GRAM = 8  # characters, as many as bytes in a 64-bit number
 SLICE = 1 << 19  # bytes of text searched at a time
 EDIT_SHARE = 0.1
-LEAST_CHARS = 32  # shorter items also stand in clean text by chance and are not searched
+LEAST_CHARS = 32  # shorter items would be found by chance if they could be edited
 BLOCK_CHARS = 4_000_000  # of items that are searched at a time
 FOUND = "doc_id long, item_id long, edits int, char_end long"
 _OUTSIDE = np.uint32(0xFFFFFFFF)
@@ -68,8 +69,11 @@ class Items:
         self.table = np.zeros(1 << 20, bool)
         self.table[_slot(self.keys)] = True
 
-    def candidates(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Item, first diagonal of the band, and position of a hit, for bands that reach the bound."""
+    def candidates(self, points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, first diagonal of the band, and document, for bands that reach the bound within one document.
+
+        `points` holds all documents, of which the i-th goes from `bounds[i]` to `bounds[i + 1]`.
+        """
         hashes = grams(points)
         at = np.flatnonzero(self.table[_slot(hashes)])
         key = np.minimum(np.searchsorted(self.keys, hashes[at]), len(self.keys) - 1)
@@ -81,15 +85,16 @@ class Items:
         step = self.edits[item]
         band = (at - self.offset[place] + 2 * step) // step + 1
         span = len(points) + int(self.lengths.max()) + 4 * int(self.edits.max()) + 8
-        keys = np.concatenate([item * span + band, item * span + band - 1])
+        doc = np.searchsorted(bounds, at, "right") - 1
+        within = (doc * len(self.ids) + item) * span
+        keys = np.concatenate([within + band, within + band - 1])
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         starts = np.flatnonzero(np.diff(keys, prepend=-1))
         count = np.diff(starts, append=len(keys))
-        item, band = keys[starts] // span, keys[starts] % span
+        (doc, item), band = np.divmod(keys[starts] // span, len(self.ids)), keys[starts] % span
         full = count >= self.least[item]
-        hit = np.concatenate([at, at])[order[starts]]
-        return item[full], (band[full] - 3) * self.edits[item[full]], hit[full]
+        return item[full], (band[full] - 3) * self.edits[item[full]], doc[full]
 
     def align(self, item: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Fewest edits that turn each item into a part of its stretch of text, and where that part ends.
@@ -125,8 +130,7 @@ class Items:
         texts = [t or "" for t in column(rows, "text").to_pylist()]
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
         points = characters("".join(texts))
-        item, diagonal, hit = self.candidates(points)
-        doc = np.searchsorted(bounds, hit, "right") - 1
+        item, diagonal, doc = self.candidates(points, bounds)
         begin = diagonal - self.edits[item]
         place = begin[:, None] + np.arange(int(self.lengths.max()) + 4 * int(self.edits.max()) + 1)
         inside = (place >= bounds[doc][:, None]) & (place < bounds[doc + 1][:, None])
@@ -151,28 +155,59 @@ class Items:
         return pa.RecordBatch.from_arrays([pa.array(doc[kept], pa.int64()), pa.array(self.ids[item[kept]]), pa.array(edits[kept], pa.int32()), pa.array(np.maximum(ends[kept], 0))], ["doc_id", "item_id", "edits", "char_end"])
 
 
+_SAME = {c: c + 32 for c in range(65, 91)} | dict.fromkeys(range(9, 14), 32)
+
+
+class ShortItems:
+    """Benchmark items that are found only as they are, between other words."""
+
+    def __init__(self, ids: list[int], texts: list[str]):
+        self.items = ahocorasick.Automaton()
+        for item, text in sorted(zip(ids, texts)):
+            text = text.translate(_SAME).strip()
+            if text:
+                self.items.add_word(text, (text, [*self.items.get(text, ("", []))[1], item]))
+        self.items.make_automaton()
+
+    def search(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Each document and item that it holds, with no edits and the end of the first copy."""
+        found: dict[tuple[int, int, int], int] = {}
+        for row, (doc, text) in enumerate(zip(rows["doc_id"].to_pylist(), rows["text"])):
+            text = (text.as_py() or "").translate(_SAME)
+            for last, (word, items) in self.items.iter(text) if len(self.items) else ():
+                before, after = text[max(0, last - len(word)) : last - len(word) + 1], text[last + 1 : last + 2]
+                if not (before.isalnum() and word[0].isalnum()) and not (after.isalnum() and word[-1].isalnum()):
+                    for item in items:
+                        found.setdefault((row, doc, item), last + 1)
+        columns = [[key[1] for key in found], [key[2] for key in found], [0] * len(found), list(found.values())]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64()))], ["doc_id", "item_id", "edits", "char_end"])
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = EDIT_SHARE) -> DataFrame:
     """doc_id, item_id, edits and char_end for every document that holds a benchmark item.
 
     Up to `share` of an item's characters may be replaced, added or missing; case of A-Z
     and kinds of white space don't count. char_end is where the best copy ends in the text.
-    Items that are null or shorter than LEAST_CHARS are not searched, nor are items without
-    an id; repeated items are found each. Null and empty texts hold nothing. The items, not
-    the documents, travel to the tasks, a block of bounded size at a time.
+    Items shorter than LEAST_CHARS may not be edited and must stand between other words.
+    Null and blank items are not searched, nor are items without an id; repeated items are
+    found each. Null and empty texts hold nothing. The items, not the documents, travel to
+    the tasks, a block of bounded size at a time.
     """
-    items = benchmark.where((F.length("text") >= LEAST_CHARS) & F.col("item_id").isNotNull()).select("item_id", "text")
+    items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text")
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
     found = docs.sparkSession.createDataFrame([], FOUND)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         if not rows:
             continue
-        ids, texts = [r[0] for r in rows], [r[1] for r in rows]
+        long, short = ([tuple(r) for r in rows if (len(r[1]) >= LEAST_CHARS) == kind] for kind in (True, False))
 
-        def search(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts) -> Iterator[pa.RecordBatch]:
-            index = Items(ids, texts, share)
+        def search(batches: Iterator[pa.RecordBatch], long=long, short=short) -> Iterator[pa.RecordBatch]:
+            indexes = [Items(*zip(*long), share)] if long else []
+            indexes += [ShortItems(*zip(*short))] if short else []
             for batch in batches:
-                yield index.search(batch)
+                for index in indexes:
+                    yield index.search(batch)
 
         found = found.unionByName(docs.select("doc_id", "text").mapInArrow(search, FOUND))
     return found

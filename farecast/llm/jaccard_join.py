@@ -41,8 +41,9 @@ from farecast.session import checkpoint_dir
 
 SHINGLE = 3
 PERCENT = 90
-FAMILY_SHINGLES = 4_000_000  # of all members together; a larger family is divided first
+FAMILY_SHINGLES = 1_000_000  # of all members together; a larger family is divided first
 COMPARISONS = 200_000_000  # of shingles in a family, if each text were a pivot; above that it is narrowed first
+PART_KEYS = 1_000_000  # that meet in one task
 PIVOTS = 64  # at once, in a family that rings don't divide
 COUNTERS = 1 << 21  # of shingle frequencies, whatever the number of texts
 COUNTER_PIECES = 32
@@ -105,6 +106,13 @@ def partitions(pieces: int) -> int:
     return 1 if pieces == 1 or pieces >= 28 else 2 if pieces >= 16 else 5 if pieces >= 8 else 8
 
 
+def key_count(sizes: DataFrame, percent: int) -> int:
+    """About how many keys `equal_parts` gives to sets of `n_shingles`."""
+    pieces = F.floor(F.col("n_shingles") * (100 - percent) * 100 / percent**2) + 1
+    splits = F.when((pieces == 1) | (pieces >= 28), 1).when(pieces >= 16, 2).when(pieces >= 8, 5).otherwise(8)
+    return sizes.agg(F.sum(2 * splits * F.least("n_shingles", pieces))).first()[0] or 0
+
+
 def shingle_ranks(sets: DataFrame) -> np.ndarray:
     """A rough rank by frequency for each shingle: look it up at the hash modulo COUNTERS.
 
@@ -221,7 +229,8 @@ def candidate_links(sets: DataFrame, keys_of: Keys, parts: int) -> DataFrame:
                     ids.append(np.frombuffer(b, np.int64))
         if keys:
             known.append(_stars(np.concatenate(keys), np.concatenate(ids))[0])
-        links = np.unique(np.concatenate(known, axis=1), axis=1)
+        del keys, ids
+        links = _distinct(*np.concatenate(known, axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
     packed = sets.select("family", "doc_id", "n_shingles", "shingles").mapInArrow(emit, exchange.PACKED)
@@ -234,7 +243,16 @@ def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] ^ np.uint64(1)))
     least = np.repeat(ids[order[starts]], np.diff(starts, append=len(keys)))
     other = ids[order] != least
-    return np.unique(np.stack([ids[order][other], least[other]]), axis=1), order[starts]
+    return _distinct(ids[order[other]], least[other]), order[starts]
+
+
+def _distinct(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The different pairs, as two rows."""
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return np.stack([a[new], b[new]])
 
 
 def linked(common: np.ndarray, sizes: np.ndarray, size: int, percent: int) -> np.ndarray:
@@ -422,8 +440,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     are compared once, through the smallest id that has them. Empty sets link with nothing.
     """
     checkpoint_dir(docs.sparkSession)
-    parts = max(6, exchange.text_size(docs) // exchange.PART_BYTES)
     sizes = shingle_sets(docs, width, with_sets=False).drop("shingles").checkpoint()
+    parts = max(6, key_count(sizes, percent) // PART_KEYS)
     classes = sizes.where("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("doc_id").alias("class_id"))
     families = connected_components(candidate_links(shingle_sets(docs, width).withColumn("family", F.lit(0).cast("long")), equal_parts(percent), parts))
     members = classes.join(families, F.col("class_id") == F.col("id")).select(F.col("class_id").alias("doc_id"), F.col("component").alias("family"))

@@ -79,11 +79,11 @@ def mix_sources(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     All columns of `docs` stay; a column named copy is replaced. Ids must be unique.
     """
     plan = plan_copies(docs, seed, **targets).where("copies > 0").select(F.col("doc_id").alias("planned_id"), F.sequence(F.lit(1), "copies").alias("numbers"))
-    kept = docs.drop("copy").join(plan, F.col("doc_id") == F.col("planned_id"))
-    return kept.select(*[docs[c] for c in docs.columns if c != "copy"], F.explode("numbers").alias("copy"))
+    kept = docs.drop("copy").join(plan, docs["doc_id"] == plan["planned_id"])
+    return kept.select(*[docs[c] for c in docs.columns if c != "copy"], F.explode(plan["numbers"]).alias("copy"))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often the mix takes each document, and how near each source comes to its target."""
     plan = plan_copies(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return plan.select("doc_id", "source", "size", "source_size", "target", "copies", "taken")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -26,12 +27,27 @@ DELTAS = "source string, lang string, tokenizer string, documents long, tokens l
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+LONGEST_BLANK = 500_000  # characters of white space that the split pattern takes at once
+_BLANK = re.compile(r"\s+")
+
+
+def pieces(text: str) -> Iterator[str]:
+    """The text itself, unless white space in it is longer than the tokenizer can take: that is cut."""
+    start = 0
+    for blank in _BLANK.finditer(text) if len(text) > LONGEST_BLANK else ():
+        for cut in range(blank.start() + LONGEST_BLANK, blank.end(), LONGEST_BLANK):
+            yield text[start:cut]
+            start = cut
+    yield text[start:]
+
+
 def token_deltas(changes: DataFrame, ranks_file: str) -> DataFrame:
     """Signed document and token totals of a batch, by source, language and tokenizer.
 
     `changes` has text, source, lang and sign. The tokenizer's version is its file name.
     Null source and lang are groups of their own; null and empty texts have no tokens; a
-    null sign counts nothing. The rank file is read once, on the driver, and sent along.
+    null sign counts nothing. White space of over LONGEST_BLANK characters is counted in
+    pieces of that length, each of which has tokens of its own. The rank file is read once, on the driver, and sent along.
     """
     with open(ranks_file, "rb") as lines:
         ranks = lines.read()
@@ -44,7 +60,7 @@ def token_deltas(changes: DataFrame, ranks_file: str) -> DataFrame:
         encoder = tiktoken.Encoding(version, pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
         for batch in batches:
             signs = batch["sign"].cast(pa.int64()).fill_null(0).to_pylist()
-            tokens = [s * len(encoder.encode_ordinary(t.as_py())) if s and t.is_valid else 0 for s, t in zip(signs, batch["text"])]
+            tokens = [s * sum(len(encoder.encode_ordinary(piece)) for piece in pieces(t.as_py())) if s and t.is_valid else 0 for s, t in zip(signs, batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["source"], batch["lang"], pa.array([version] * len(signs)), pa.array(signs, pa.int64()), pa.array(tokens, pa.int64())], ["source", "lang", "tokenizer", "documents", "tokens"])
 
     counted = changes.select("text", "source", "lang", "sign").mapInArrow(count, DELTAS)
