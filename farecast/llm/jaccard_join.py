@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from farecast.llm import exchange
 from farecast.llm.components import connected_components
+from farecast.llm.numbering import stored
 from farecast.llm.words import column, mix, slices, split_words
 from farecast.session import checkpoint_dir
 
@@ -117,6 +118,7 @@ def shingle_ranks(sets: DataFrame) -> np.ndarray:
     """A rough rank by frequency for each shingle: look it up at the hash modulo COUNTERS.
 
     Counts all sets in a table of fixed size, so what each task gets doesn't grow with the corpus.
+    A task sends only the places that it has filled, each with its count.
     """
     width = COUNTERS // COUNTER_PIECES
 
@@ -124,13 +126,15 @@ def shingle_ranks(sets: DataFrame) -> np.ndarray:
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             np.add.at(counts, _all_shingles(batch) % np.uint64(COUNTERS), 1)
-        yield from _pieces(range(COUNTER_PIECES), counts.reshape(-1, width))
+        filled = [np.flatnonzero(piece).astype(np.uint32) for piece in counts.reshape(-1, width)]
+        yield from _pieces(range(COUNTER_PIECES), [np.stack([at, piece[at]]) for at, piece in zip(filled, counts.reshape(-1, width))])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"]):
-                sums[piece] = sums.get(piece, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.float64)
+                at, times = np.frombuffer(counts.as_buffer(), np.uint32).reshape(2, -1)
+                sums.setdefault(piece, np.zeros(width))[at] += times
         yield from _pieces(sums, [np.rint(4 * np.log2(1 + s)).astype(np.uint8) for s in sums.values()])
 
     schema = "piece long, counts binary"
@@ -445,7 +449,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     classes = sizes.where("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("doc_id").alias("class_id"))
     families = connected_components(candidate_links(shingle_sets(docs, width).withColumn("family", F.lit(0).cast("long")), equal_parts(percent), parts))
     members = classes.join(families, F.col("class_id") == F.col("id")).select(F.col("class_id").alias("doc_id"), F.col("component").alias("family"))
-    members = members.join(members.groupBy("family").count().where("count > 1"), "family", "left_semi").checkpoint()
+    # Stored as a table, whose size Spark knows: if it is small, it travels to the texts, not they to it.
+    members = stored(members.join(members.groupBy("family").count().where("count > 1"), "family", "left_semi"), "members")
     texts = docs.select("doc_id", "text").join(members, "doc_id", "left_semi")
     members = shingle_sets(texts, width).join(members, "doc_id").select("family", "doc_id", "n_shingles", "shingles").checkpoint()
     groups = connected_components(exact_links(members, percent)).withColumnRenamed("id", "class_id")
