@@ -37,5 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if seen == state:
             break
         state = seen
+        del both, least, large, moved
+        # Executors keep the shuffle files of all earlier rounds until the driver collects its garbage.
+        links.sparkSession.sparkContext._jvm.System.gc()
     roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
