@@ -347,6 +347,11 @@ def training_rows_lost(spark: SparkSession, folder: str) -> DataFrame:
     return prep.rows_lost_by_column(shuttles, companies, reviews, (*config.FEATURES, config.LABEL))
 
 
+def undelivered_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies and shuttles that are named but not listed, with the reviews lost to them."""
+    return prep.unlisted_references(*(_raw(spark, folder, name) for name in ("shuttles", "companies", "reviews")))
+
+
 def unpriced_shuttle_proposals(spark: SparkSession, folder: str) -> DataFrame:
     """A price for every shuttle without one: the model's mean over the shuttle's rows that have all features."""
     shuttles, companies, reviews = _cleaned(spark, folder)

@@ -275,3 +275,14 @@ SELECT CAST(date_trunc('month', submitted_at) AS DATE) AS month, count(*) AS n,
        {', '.join(f'avg(CAST({f} AS DOUBLE)) AS {f}' for f in config.FEATURES)}
 FROM ({MODEL_INPUT_SQL}) GROUP BY 1
 """
+
+UNLISTED_REFERENCES_SQL = """
+SELECT 'companies' AS table_name, s.company_id AS id, count(DISTINCT s.id) AS n_shuttles, count(r.review_id) AS n_reviews
+FROM shuttles s LEFT JOIN reviews r ON r.shuttle_id = s.id
+WHERE s.company_id IS NOT NULL AND s.company_id NOT IN (SELECT id FROM companies)
+GROUP BY s.company_id
+UNION ALL
+SELECT 'shuttles', shuttle_id, 0, count(*)
+FROM reviews WHERE shuttle_id IS NOT NULL AND shuttle_id NOT IN (SELECT id FROM shuttles)
+GROUP BY shuttle_id
+"""

@@ -140,6 +140,21 @@ def rows_lost_by_column(shuttles: DataFrame, companies: DataFrame, reviews: Data
     return counts.select(rows.alias("r")).select("r.*")
 
 
+def unlisted_references(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Companies and shuttles that other tables name but nobody delivered, with the reviews that each costs the model.
+
+    One row per missing id: table_name (where it's missing), id, n_shuttles (that name the
+    company; 0 for a shuttle) and n_reviews. Reviews are counted per shuttle before any join.
+    """
+    per_shuttle = reviews.where("shuttle_id is not null").groupBy(F.col("shuttle_id").alias("_sid")).agg(F.count(F.lit(1)).alias("_reviews"))
+    lost = per_shuttle.join(shuttles, F.col("_sid") == shuttles["id"], "left_anti")
+    homeless = shuttles.where("company_id is not null").select("id", "company_id").join(companies.select(F.col("id").alias("_cid")), F.col("company_id") == F.col("_cid"), "left_anti")
+    owners = homeless.join(per_shuttle, F.col("id") == F.col("_sid"), "left").groupBy("company_id").agg(F.count(F.lit(1)).alias("n_shuttles"), F.coalesce(F.sum("_reviews"), F.lit(0)).alias("n_reviews"))
+    return owners.select(F.lit("companies").alias("table_name"), F.col("company_id").alias("id"), "n_shuttles", "n_reviews").union(
+        lost.select(F.lit("shuttles"), "_sid", F.lit(0).cast("bigint"), "_reviews")
+    )
+
+
 def check_names(table: str, columns: Sequence[str]) -> None:
     """Stop, naming the column, if a raw table's own column names lack a required one or hold a forbidden one."""
     for name in config.REQUIRED_COLUMNS[table]:

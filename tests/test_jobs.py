@@ -40,6 +40,7 @@ CASES = [
     (jobs.run_reporting, sql.SHUTTLE_TYPE_CAPACITY_SQL),
     (jobs.price_residuals_by_company, sql.PRICE_RESIDUALS_BY_COMPANY_SQL),
     (jobs.model_input_drift, sql.MODEL_INPUT_DRIFT_SQL),
+    (jobs.undelivered_references, sql.UNLISTED_REFERENCES_SQL),
 ]
 
 
