@@ -51,7 +51,15 @@ COUNTER_PIECES = 32
 SETS = "doc_id long, n_shingles long, print long, shingles binary"
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
 def shingle_sets(docs: DataFrame, width: int = SHINGLE, with_sets: bool = True) -> DataFrame:
+    """doc_id, n_shingles, print and shingles of every text, as `set_builder` gives them."""
+    return docs.select("doc_id", "text").mapInArrow(set_builder(width, with_sets), SETS)
+
+
+def set_builder(width: int = SHINGLE, with_sets: bool = True) -> Callable[[Batches], Batches]:
     """Each text's set of distinct word shingles, as sorted 64-bit hashes, and a fingerprint of the set.
 
     A-Z count as a-z. A text of fewer words than `width` is one shingle; without words,
@@ -86,7 +94,7 @@ def shingle_sets(docs: DataFrame, width: int = SHINGLE, with_sets: bool = True)
                 sets = pa.Array.from_buffers(pa.large_binary(), rows.num_rows, [None, pa.py_buffer(bounds * 8), pa.py_buffer(hashes)])
                 yield pa.RecordBatch.from_arrays([column(rows, "doc_id"), pa.array(np.diff(bounds)), pa.array(prints), sets.cast(pa.binary())], ["doc_id", "n_shingles", "print", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(build, SETS)
+    return build
 
 
 def size_classes(percent: int, most: int) -> np.ndarray:
@@ -195,17 +203,20 @@ def rare_shingles(percent: int, ranks: np.ndarray) -> Keys:
     return keys_of
 
 
-def candidate_links(sets: DataFrame, keys_of: Keys, parts: int) -> DataFrame:
+def candidate_links(sets: DataFrame, keys_of: Keys, parts: int, build: Callable[[Batches], Batches] | None = None) -> DataFrame:
     """Links a, b that connect all sets of a family with an equal key: each to the smallest id that has it.
 
+    With `build`, `sets` are still texts, all in one family, whose sets the same tasks make.
+
     A task first links its own texts, and sends only one of them on for each key. So a
     key that very many texts share reaches the receiving task a few times per sender. The
     links found early travel along in rows with a negative part.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, sizes, families = (batch[n].to_numpy() for n in ("doc_id", "n_shingles", "family"))
+        for batch in build(batches) if build else batches:
+            ids, sizes = batch["doc_id"].to_numpy(), batch["n_shingles"].to_numpy()
+            families = np.zeros(len(ids), np.int64) if build else batch["family"].to_numpy()
             hashes = _all_shingles(batch)
             if not len(hashes):
                 continue
@@ -237,7 +248,8 @@ def candidate_links(sets: DataFrame, keys_of: Keys, parts: int) -> DataFrame:
         links = _distinct(*np.concatenate(known, axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
-    packed = sets.select("family", "doc_id", "n_shingles", "shingles").mapInArrow(emit, exchange.PACKED)
+    columns = ["doc_id", "text"] if build else ["family", "doc_id", "n_shingles", "shingles"]
+    packed = sets.select(*columns).mapInArrow(emit, exchange.PACKED)
     return packed.repartition(parts, "part").mapInArrow(meet, "a long, b long").distinct()
 
 
@@ -447,7 +459,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     sizes = shingle_sets(docs, width, with_sets=False).drop("shingles").checkpoint()
     parts = max(6, key_count(sizes, percent) // PART_KEYS)
     classes = sizes.where("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("doc_id").alias("class_id"))
-    families = connected_components(candidate_links(shingle_sets(docs, width).withColumn("family", F.lit(0).cast("long")), equal_parts(percent), parts))
+    families = connected_components(candidate_links(docs, equal_parts(percent), parts, set_builder(width)))
     members = classes.join(families, F.col("class_id") == F.col("id")).select(F.col("class_id").alias("doc_id"), F.col("component").alias("family"))
     # Stored as a table, whose size Spark knows: if it is small, it travels to the texts, not they to it.
     members = stored(members.join(members.groupBy("family").count().where("count > 1"), "family", "left_semi"), "members")
