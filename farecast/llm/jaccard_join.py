@@ -401,17 +401,18 @@ def _narrower(members: DataFrame, percent: int) -> DataFrame:
     """Divide families that would take too many comparisons: only texts with a rare shingle in common stay together.
 
     Shingles are counted among these families alone, so that what made them large counts as common.
+    Only sizes and new groups are stored. They are small beside the sets and travel to them.
     """
     sizes = members.groupBy("family").agg((F.count("doc_id") * F.sum("n_shingles").cast("double")).alias("work"), F.sum("n_shingles").alias("total"))
-    wide = sizes.where(F.col("work") > COMPARISONS).checkpoint()
+    wide = stored(sizes.where(F.col("work") > COMPARISONS), "wide")
     total = wide.agg(F.sum("total")).first()[0]
     if not total:
         return members
-    large = members.join(wide, "family", "left_semi").checkpoint()
+    large = members.join(wide, "family", "left_semi")
     parts = max(6, total * 8 // exchange.PART_BYTES)
-    groups = connected_components(candidate_links(large, rare_shingles(percent, shingle_ranks(large)), parts))
+    groups = stored(connected_components(candidate_links(large, rare_shingles(percent, shingle_ranks(large)), parts)), "groups")
     divided = large.join(groups.withColumnRenamed("id", "doc_id"), "doc_id").withColumn("family", F.xxhash64("family", "component"))
-    return members.join(wide, "family", "left_anti").unionByName(divided.drop("component")).checkpoint()
+    return members.join(wide, "family", "left_anti").unionByName(divided.drop("component"))
 
 
 def exact_links(members: DataFrame, percent: int, largest: int = FAMILY_SHINGLES) -> DataFrame:
@@ -429,7 +430,8 @@ def exact_links(members: DataFrame, percent: int, largest: int = FAMILY_SHINGLES
     while True:
         members = _narrower(members, percent)
         sizes = members.groupBy("family").agg(F.sum("n_shingles").alias("total"), F.count("doc_id").alias("count")).where("count > 1")
-        large = sizes.where(F.col("total") > largest).checkpoint()
+        sizes = stored(sizes, "families")
+        large = sizes.where(F.col("total") > largest)
         left = tuple(large.agg(F.count("total"), F.sum("total")).first())
         small = members.join(sizes.where(F.col("total") <= largest), "family", "left_semi")
         found.append(small.groupBy("family").applyInArrow(join, schema))
