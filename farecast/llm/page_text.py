@@ -40,7 +40,7 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img", "br",
-}
+}
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "dd", "dt", "td", "figcaption"}
 _ARTICLE = {"article", "main"}
 _ASIDE = {"nav", "aside", "footer", "menu", "dialog", "button", "select", "noscript", "template", "svg", "object", "audio", "video", "canvas"}
@@ -50,7 +50,7 @@ _ASIDE_WORDS = {
     "gdpr", "notice", "popup", "modal", "newsletter", "subscribe", "signup", "login", "sidebar", "widget", "menu", "navbar", "nav",
     "navigation", "breadcrumb", "breadcrumbs", "pagination", "pager", "share", "sharing", "social", "related", "recommended",
     "comment", "comments", "disqus", "respond", "replies", "footer", "masthead", "toolbar", "copyright", "complementary", "contentinfo",
-}
+}
 # ... unless another word says that it only has such a part, as in "with-sidebar".
 _LAYOUT_WORDS = {"with", "has", "no", "without", "layout", "enabled"}
 
