@@ -224,6 +224,26 @@ modification, are permitted provided that the following conditions are met:"""
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(30, 2, "gpl"), (31, 2, "bsd"), (32, 2, "mit"), (33, 2, "gpl")]
 
 
+def test_licences_are_never_taken_for_others(spark):
+    named = {
+        "Licensed under CC BY 4.0.": "cc-by",
+        "This article is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation.": "lgpl",
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as published": "agpl",
+        "Distributed under the Boost Software License, Version 1.0.": "boost",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above": "isc",
+        "Released under CC0 1.0 Universal.": "cc0",
+        # Licences without templates stay unknown.
+        "Licensed under CC BY-NC-SA 4.0.": None,
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": None,
+        "This program is free software; you can redistribute it and/or modify it under the terms of the Artistic License.": None,
+        "Licensed under the Academic Free License, Version 3.0.": None,
+    }
+    plain = ["The ship left the port at noon.\nNobody saw it again."] * 30
+    found = licenses.license_notices(_table(spark, [*plain, *named])).collect()
+    assert {r["doc_id"]: r["family"] for r in found} == {30 + i: f for i, f in enumerate(named.values()) if f}
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     # Chat turns made up for this test.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 3, None, "?"), (2, 0, None, "alone")]
