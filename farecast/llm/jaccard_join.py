@@ -5,11 +5,14 @@ the same distance to any third one, a pivot. Over a whole corpus that alone sepa
 nothing, since almost all texts are at distance 1 from any pivot. So texts first fall into
 families that may hold links at all, and pivots then work where distances differ:
 
-1. Each text is looked up by its rarest shingles, just so many that two linked texts always
-   share one: with shingles in one order for all texts, the first that both have comes early in
-   both. Texts connected through such shingles form a family. Most texts have none.
-2. Common phrases can still tie many texts together. Such a family is narrowed in the same
-   way, with shingles counted among its own texts, so that what made it large counts as common.
+1. Split each shingle set into one part more than two linked sets can differ in. At least
+   one part must be the same in both, so sets that share no part are not linked. Small
+   sets are split in several ways, as their parts may be empty.
+2. Texts connected through equal parts form a family. Most texts have none. Common phrases
+   can tie many texts together; such a family is narrowed to texts that share one of their
+   rarest shingles. Linked sets always do: with shingles in one order for all sets, the first
+   one that they have in common comes early in both. Below PARTS_FROM per cent, parts have so
+   few shingles that most texts share some, so rare shingles make the families from the start.
 3. A large family is divided around a pivot into rings of distance, one radius wide. Links
    run within a ring or into the next, so each ring also gets the texts of the ring before
    it; what lies within the radius is linked to the pivot and goes on only as that border.
@@ -43,6 +46,7 @@ SHINGLE = 3
 PERCENT = 90
 FAMILY_SHINGLES = 1_000_000  # of all members together; a larger family is divided first
 COMPARISONS = 200_000_000  # of shingles in a family, if each text were a pivot; above that it is narrowed first
+PARTS_FROM = 85  # per cent; parts then have five shingles or more on average
 PART_KEYS = 1_000_000  # that meet in one task
 PIVOTS = 64  # at once, in a family that rings don't divide
 COUNTERS = 1 << 21  # of shingle frequencies, whatever the number of texts
@@ -96,9 +100,29 @@ def set_builder(width: int = SHINGLE, with_sets: bool = True) -> Callable[[Batch
     return build
 
 
+def size_classes(percent: int, most: int) -> np.ndarray:
+    """Ends of set-size classes such that linked sets are in the same class or in neighbouring ones."""
+    ends = [1]
+    while ends[-1] <= most:
+        ends.append(ends[-1] * 100 // percent + 1)
+    return np.array(ends)
+
+
+def partitions(pieces: int) -> int:
+    """In how many ways to split a set into that many parts.
+
+    Empty parts are equal everywhere and can't serve as keys. A link is missed only if the
+    differences hit every filled part in every split, which happens to fewer than one link
+    in 10 ** 11: rarely at all for many parts, and not in several splits for few.
+    """
+    return 1 if pieces == 1 or pieces >= 28 else 2 if pieces >= 16 else 5 if pieces >= 8 else 8
+
+
 def key_count(sizes: DataFrame, percent: int) -> int:
-    """About how many keys `rare_shingles` gives to sets of `n_shingles`."""
-    return sizes.agg(F.sum(F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1)).first()[0] or 0
+    """About how many keys `equal_parts` gives to sets of `n_shingles`."""
+    pieces = F.floor(F.col("n_shingles") * (100 - percent) * 100 / percent**2) + 1
+    splits = F.when((pieces == 1) | (pieces >= 28), 1).when(pieces >= 16, 2).when(pieces >= 8, 5).otherwise(8)
+    return sizes.agg(F.sum(2 * splits * F.least("n_shingles", pieces))).first()[0] or 0
 
 
 def shingle_ranks(sets: DataFrame, build: Callable[[Batches], Batches] | None = None) -> np.ndarray:
@@ -141,20 +165,49 @@ def _all_shingles(batch: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.uint64)
 
 
-def rare_shingles(hashes: np.ndarray, sizes: np.ndarray, percent: int, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The first shingles of each set, rare ones first, and the set's row: linked sets share at least one.
+Keys = Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
+
+
+def equal_parts(percent: int) -> Keys:
+    """Keys that are equal where linked sets have an equal part."""
 
-    `hashes` holds one set after the other. Any order would do, as long as it is the same for all sets.
+    def keys_of(hashes: np.ndarray, sizes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        ends = size_classes(percent, int(sizes.max()))
+        kinds = np.searchsorted(ends, sizes, "right")
+        for row in np.flatnonzero(sizes):
+            own = hashes[starts[row] : starts[row] + sizes[row]]
+            spread = mix(own)
+            for kind in (kinds[row], kinds[row] + 1):
+                largest = ends[kind] if kind < len(ends) else ends[-1] * 100 // percent + 1
+                # Linked sets of up to `largest` shingles differ in at most this many.
+                pieces = int(largest - 1) * (100 - percent) // percent + 1
+                for turn in range(partitions(pieces)):
+                    part = (mix(own + np.uint64(turn)) % np.uint64(pieces)).astype(np.int64)
+                    sums = np.zeros(pieces, np.uint64)
+                    np.add.at(sums, part, spread)
+                    filled = np.flatnonzero(np.bincount(part, minlength=pieces))
+                    yield mix(sums[filled] + mix(filled.astype(np.uint64) * np.uint64(4099) + np.uint64(kind * 16 + turn))), np.full(len(filled), row)
+
+    return keys_of
+
+
+def rare_shingles(percent: int, ranks: np.ndarray) -> Keys:
+    """The first shingles of each set, rare ones first: linked sets share at least one of them.
+
+    Any order would do, as long as it is the same for all sets.
     """
-    starts = np.cumsum(sizes) - sizes
-    for row in np.flatnonzero(sizes):
-        own = hashes[starts[row] : starts[row] + sizes[row]]
-        first = np.lexsort((own, ranks[own % np.uint64(len(ranks))]))[: sizes[row] - (percent * sizes[row] + 99) // 100 + 1]
-        yield own[first], np.full(len(first), row)
 
+    def keys_of(hashes: np.ndarray, sizes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for row in np.flatnonzero(sizes):
+            own = hashes[starts[row] : starts[row] + sizes[row]]
+            first = np.lexsort((own, ranks[own % np.uint64(len(ranks))]))[: sizes[row] - (percent * sizes[row] + 99) // 100 + 1]
+            yield own[first], np.full(len(first), row)
 
-def candidate_links(sets: DataFrame, percent: int, parts: int, build: Callable[[Batches], Batches] | None = None) -> DataFrame:
-    """Links a, b that connect all sets of a family with a rare shingle in common: each to the smallest id that has it.
+    return keys_of
+
+
+def candidate_links(sets: DataFrame, keys_of: Keys, parts: int, build: Callable[[Batches], Batches] | None = None) -> DataFrame:
+    """Links a, b that connect all sets of a family with an equal key: each to the smallest id that has it.
 
     With `build`, `sets` are still texts, all in one family, whose sets the same tasks make.
 
@@ -162,7 +215,6 @@ def candidate_links(sets: DataFrame, percent: int, parts: int, build: Callable[[
     key that very many texts share reaches the receiving task a few times per sender. The
     links found early travel along in rows with a negative part.
     """
-    ranks = shingle_ranks(sets, build)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in build(batches) if build else batches:
@@ -172,7 +224,7 @@ def candidate_links(sets: DataFrame, percent: int, parts: int, build: Callable[[
             if not len(hashes):
                 continue
             keys, owners, held = [], [], 0
-            for some, rows in chain(rare_shingles(hashes, sizes, percent, ranks), [(None, None)]):
+            for some, rows in chain(keys_of(hashes, sizes, np.cumsum(sizes) - sizes), [(None, None)]):
                 if some is not None:
                     keys.append(mix(some + families[rows].view(np.uint64)))
                     owners.append(ids[rows])
@@ -351,7 +403,7 @@ def divided(members: DataFrame, percent: int, largest: int) -> tuple[DataFrame,
 def _narrower(members: DataFrame, percent: int) -> DataFrame:
     """Divide families that would take too many comparisons: only texts with a rare shingle in common stay together.
 
-    Shingles are counted among these families alone.
+    Shingles are counted among these families alone, so that what made them large counts as common.
     Only sizes and new groups are stored. They are small beside the sets and travel to them.
     """
     sizes = members.groupBy("family").agg((F.count("doc_id") * F.sum("n_shingles").cast("double")).alias("work"), F.sum("n_shingles").alias("total"))
@@ -361,7 +413,7 @@ def _narrower(members: DataFrame, percent: int) -> DataFrame:
         return members
     large = members.join(wide, "family", "left_semi")
     parts = max(6, total * 8 // exchange.PART_BYTES)
-    groups = stored(connected_components(candidate_links(large, percent, parts)), "groups")
+    groups = stored(connected_components(candidate_links(large, rare_shingles(percent, shingle_ranks(large)), parts)), "groups")
     divided = large.join(groups.withColumnRenamed("id", "doc_id"), "doc_id").withColumn("family", F.xxhash64("family", "component"))
     return members.join(wide, "family", "left_anti").unionByName(divided.drop("component"))
 
@@ -412,12 +464,13 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     sizes = shingle_sets(docs, width, with_sets=False).drop("shingles").checkpoint()
     parts = max(6, key_count(sizes, percent) // PART_KEYS)
     classes = sizes.where("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("doc_id").alias("class_id"))
-    families = connected_components(candidate_links(docs, percent, parts, set_builder(width)))
+    build = set_builder(width)
+    keys = equal_parts(percent) if percent >= PARTS_FROM else rare_shingles(percent, shingle_ranks(docs, build))
+    families = connected_components(candidate_links(docs, keys, parts, build))
     members = classes.join(families, F.col("class_id") == F.col("id")).select(F.col("class_id").alias("doc_id"), F.col("component").alias("family"))
     # Stored as a table, whose size Spark knows: if it is small, it travels to the texts, not they to it.
     # Sets are made where text and family have met, so that they don't travel for the family again.
     members = stored(members.join(members.groupBy("family").count().where("count > 1"), "family", "left_semi"), "members")
-    build = set_builder(width)
 
     def family_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
