@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,23 +121,31 @@ def prepare_row_counts(shuttles: DataFrame, companies: DataFrame, reviews: DataF
 def rows_lost_by_column(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame, used: Sequence[str]) -> DataFrame:
     """For each column of the joined tables: rows that lack a value in it, and rows that lack only that one.
 
-    Tables are reduced to their keys and a missing flag per column before they are joined.
+    Rows are reduced to their keys and a number with a bit for each missing column. Equal ones are
+    counted before each join, so the joins only multiply counts and no table is joined row by row.
     """
-
-    def flags(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return df.select(*[F.col(f"`{c}`") if c in keys else F.col(f"`{c}`").isNull().cast("int").alias(c) for c in df.columns])
-
-    rated = rated_shuttles(flags(shuttles, ["id", "company_id"]), flags(clean_reviews(reviews), ["shuttle_id"]))
-    joined = join_companies(rated, flags(companies, ["id"]))
-    columns = joined.columns
+    columns = join_companies(rated_shuttles(shuttles, reviews), companies).columns
     keys = {"company_id", "shuttle_id", "id"}  # matched, so never null
-    missing = {c: F.lit(0) if c in keys else F.col(f"`{c}`") for c in columns}
-    total = sum((missing[c] for c in columns), F.lit(0))
-    counts = joined.withColumn("_missing", total).agg(
-        *[F.struct(F.coalesce(F.sum(m), F.lit(0)).alias("n"), F.count(F.when((m == 1) & (F.col("_missing") == 1), 1)).alias("only")).alias(c) for c, m in missing.items()]
-    )
-    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(c in used).alias("used_by_model"), F.col(f"`{c}`.n").cast("bigint").alias("n_missing"), F.col(f"`{c}`.only").alias("n_only_missing")) for c in columns]))
-    return counts.select(rows.alias("r")).select("r.*")
+
+    def patterns(df: DataFrame, kept: Sequence[str], first: int, name: str) -> DataFrame:
+        """Rows of each pattern of missing columns, of which the first is the joined tables' column ``first``."""
+        own = [c for c in df.columns if c != "id" or "company_id" not in kept]
+        bits = [F.when(F.col(f"`{c}`").isNull(), F.lit(1 << i)).otherwise(0).cast("bigint") for i, c in enumerate(own, first) if c not in keys]
+        return df.groupBy(*kept, sum(bits, F.lit(0).cast("bigint")).alias(f"_{name}")).agg(F.count(F.lit(1)).alias(f"_{name}_rows"))
+
+    reviewed = len(shuttles.columns) - 1
+    rated = rated_shuttles(patterns(shuttles, ["id", "company_id"], 0, "shuttle"), patterns(clean_reviews(reviews), ["shuttle_id"], reviewed, "review"))
+    rated = rated.groupBy("company_id", (F.col("_shuttle") + F.col("_review")).alias("_rated")).agg(F.sum(F.col("_shuttle_rows") * F.col("_review_rows")).alias("_rated_rows"))
+    joined = join_companies(rated, patterns(companies, ["id"], reviewed + len(reviews.columns), "company"))
+    found = joined.select((F.col("_rated") + F.col("_company")).alias("_missing"), (F.col("_rated_rows") * F.col("_company_rows")).alias("_rows")).groupBy("_missing").agg(F.sum("_rows").alias("_rows"))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0)).cast("bigint")
+
+    missing = F.col("_missing")
+    counts = found.agg(*[F.struct(total(missing.bitwiseAND(1 << i) != 0).alias("n"), total(missing == 1 << i).alias("only")).alias(f"_{i}") for i in range(len(columns))])
+    lost = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(c in used).alias("used_by_model"), F.col(f"_{i}.n").alias("n_missing"), F.col(f"_{i}.only").alias("n_only_missing")) for i, c in enumerate(columns)]))
+    return counts.select(lost.alias("r")).select("r.*")
 
 
 def unlisted_references(shuttles: DataFrame, companies: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -73,6 +73,17 @@ def test_model_input_rows_and_column_order_by_hand(spark):
     assert lost["kind"] == (2, 2) and lost["review_text"] == (2, 2) and lost["port"] == (1, 1) and lost["price"] == (0, 0)
 
 
+def test_missing_columns_are_counted_before_tables_are_joined(spark):
+    shuttles = spark.createDataFrame([(1, None, 7), (2, "y", 7)], "id long, kind string, company_id long")
+    companies = spark.createDataFrame([(7, "p"), (7, None), (7, None)], "id long, port string")
+    reviews = spark.range(100).select("id", F.lit(1).alias("shuttle_id"), F.when(F.col("id") < 90, "good").alias("review_text")).withColumnRenamed("id", "review_id")
+    lost = prepare.rows_lost_by_column(shuttles, companies, reviews, ["kind"])
+    got = {r["column_name"]: (r["n_missing"], r["n_only_missing"]) for r in lost.collect()}
+    assert got == {"kind": (300, 90), "company_id": (0, 0), "review_id": (0, 0), "shuttle_id": (0, 0), "review_text": (30, 0), "id": (0, 0), "port": (200, 0)}
+    plan = lost._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.rindex("Join") :]
+
+
 def test_cross_counts_take_labels_of_any_type(spark):
     df = spark.createDataFrame([("v1.0", "actual"), ("v1.0", "b.c"), ("actual", "b.c")], "t string, p string")
     got = {(r[0], r[1]): r[2] for r in cross_counts(df, "t", "p").collect()}
