@@ -13,6 +13,8 @@ families that may hold links at all, and pivots then work where distances differ
    rarest shingles. Linked sets always do: with shingles in one order for all sets, the first
    one that they have in common comes early in both. Below PARTS_FROM per cent, parts have so
    few shingles that most texts share some, so rare shingles make the families from the start.
+   A passage that was copied into another text brings rare shingles along, so texts that share
+   one are first compared by short sketches, and only those that may be linked become a family.
 3. A large family is divided around a pivot into rings of distance, one radius wide. Links
    run within a ring or into the next, so each ring also gets the texts of the ring before
    it; what lies within the radius is linked to the pivot and goes on only as that border.
@@ -48,11 +50,12 @@ FAMILY_SHINGLES = 1_000_000  # of all members together; a larger family is divid
 COMPARISONS = 200_000_000  # of shingles in a family, if each text were a pivot; above that it is narrowed first
 PARTS_FROM = 85  # per cent; parts then have five shingles or more on average
 PART_KEYS = 1_000_000  # that meet in one task
+FEW = 32  # sets with a rare shingle in common that are compared one by one
 PIVOTS = 64  # at once, in a family that rings don't divide
 COUNTERS = 1 << 21  # of shingle frequencies, whatever the number of texts
 COUNTER_PIECES = 32
 SETS = "doc_id long, n_shingles long, print long, shingles binary"
-
+SKETCHES = "doc_id long, n_shingles long, print long, sketch binary"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -256,6 +259,112 @@ def candidate_links(sets: DataFrame, keys_of: Keys, parts: int, build: Callable[
     return packed.repartition(parts, "part").mapInArrow(meet, "a long, b long").distinct()
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each bit, with at least one bit for each shingle.
+
+    A shingle that only one of two sets has changes one bit, so sketches differ in no more bits than
+    the sets in shingles. Their lengths are powers of two: the halves of one, combined by exclusive
+    or, are the sketch of half its length.
+    """
+    bits = max(64, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 64
+    falls = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((falls & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_link(sizes: tuple[int, int], sketches: tuple[bytes, bytes], percent: int) -> bool:
+    """False only if the sketches show that sets of these sizes are not linked."""
+    short, long = sorted(sketches, key=len)
+    other, length = int.from_bytes(long, "little"), len(long)
+    while length > len(short):
+        length //= 2
+        other = (other >> 8 * length) ^ (other & ((1 << 8 * length) - 1))
+    apart = (int.from_bytes(short, "little") ^ other).bit_count()
+    return max(apart, abs(sizes[0] - sizes[1])) * (100 + percent) <= (100 - percent) * sum(sizes)
+
+
+def sketch_builder(build: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """Sketches in place of the sets that `build` makes."""
+
+    def sketches(batches: Batches) -> Batches:
+        for batch in build(batches):
+            found = [sketch(np.frombuffer(s, np.uint64)) for s in batch["shingles"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*[batch[n] for n in ("doc_id", "n_shingles", "print")], pa.array(found, pa.binary())], ["doc_id", "n_shingles", "print", "sketch"])
+
+    return sketches
+
+
+def near_links(docs: DataFrame, classes: DataFrame, percent: int, ranks: np.ndarray, parts: int, build: Callable[[Batches], Batches]) -> DataFrame:
+    """Links a, b between the prints of sets, which connect all linked sets.
+
+    Linked sets share a rare shingle. If at most FEW sets have it, each two of them are compared by the
+    sketches in `classes`. Otherwise all of them are connected, whether near or not. A task sends at most
+    FEW + 1 sets for each shingle, enough to tell that it is common; the others it connects itself.
+    """
+    keys_of = rare_shingles(percent, ranks)
+
+    def emit(batches: Batches) -> Batches:
+        for batch in build(batches):
+            prints, sizes = batch["print"].to_numpy(), batch["n_shingles"].to_numpy()
+            if not sizes.any():
+                continue
+            found = list(keys_of(_all_shingles(batch), sizes, np.cumsum(sizes) - sizes))
+            keys, ids, place, links, _ = _meetings(mix(np.concatenate([k for k, _ in found])), prints[np.concatenate([r for _, r in found])], FEW)
+            yield exchange.pack(keys[place <= FEW], ids[place <= FEW], parts)
+            if links.size:
+                yield pa.RecordBatch.from_arrays([pa.array([-1 - int(keys[0] % np.uint64(parts))]), pa.array([links[0].tobytes()]), pa.array([links[1].tobytes()])], ["part", "keys", "ids"])
+
+    def meet(batches: Batches) -> Batches:
+        keys, ids, known = [], [], [np.zeros((2, 0), np.int64)]
+        for batch in batches:
+            for part, a, b in zip(*(c.to_pylist() for c in batch.columns)):
+                if part < 0:
+                    known.append(np.stack([np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)]))
+                else:
+                    keys.append(np.frombuffer(a, np.uint64))
+                    ids.append(np.frombuffer(b, np.int64))
+        pairs = np.zeros((2, 0), np.int64)
+        if keys:
+            *_, links, pairs = _meetings(np.concatenate(keys), np.concatenate(ids), FEW)
+            known.append(links)
+        for links, sure in ((_distinct(*np.concatenate(known, axis=1)), True), (pairs, False)):
+            yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1]), pa.array(np.full(links.shape[1], sure))], ["a", "b", "sure"])
+
+    def compare(batches: Batches) -> Batches:
+        for batch in batches:
+            rows = zip(*(batch[n].to_pylist() for n in ("a_size", "b_size", "a_sketch", "b_sketch")))
+            near = pa.array([may_link((m, n), (s, t), percent) for m, n, s, t in rows], pa.bool_())
+            yield batch.select(["a", "b"]).filter(near)
+
+    met = stored(docs.select("doc_id", "text").mapInArrow(emit, exchange.PACKED).repartition(parts, "part").mapInArrow(meet, "a long, b long, sure boolean").distinct(), "met")
+    pairs = met.where("not sure").select("a", "b")
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("print").alias(side), F.col("n_shingles").alias(f"{side}_size"), F.col("sketch").alias(f"{side}_sketch")), side)
+    return met.where("sure").select("a", "b").unionByName(pairs.mapInArrow(compare, "a long, b long"))
+
+
+def _meetings(keys: np.ndarray, ids: np.ndarray, few: int) -> tuple[np.ndarray, ...]:
+    """The different pairs of key and id in order, and each one's place among those with its key.
+
+    Then links from each id to the smallest one with its key, where more than `few` have it, and all pairs of
+    ids with a common key, where no more have it.
+    """
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
+    keys, ids = keys[new], ids[new]
+    starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] ^ np.uint64(1)))
+    counts = np.diff(starts, append=len(keys))
+    place, count = np.arange(len(keys)) - np.repeat(starts, counts), np.repeat(counts, counts)
+    common = (count > few) & (place > 0)
+    links = _distinct(ids[common], np.repeat(ids[starts], counts)[common])
+    pairs, left = [np.zeros((2, 0), np.int64)], np.flatnonzero(count <= few)
+    for step in range(1, few):
+        left = left[place[left] + step < count[left]]
+        pairs.append(np.stack([ids[left], ids[left + step]]))
+    return keys, ids, place, links, _distinct(*np.concatenate(pairs, axis=1))
+
+
 def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links from ids to the smallest id with the same key, and where each key's smallest id is."""
     order = np.lexsort((ids, keys))
@@ -461,13 +570,20 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     are compared once, through the smallest id that has them. Empty sets link with nothing.
     """
     checkpoint_dir(docs.sparkSession)
-    sizes = shingle_sets(docs, width, with_sets=False).drop("shingles").checkpoint()
-    parts = max(6, key_count(sizes, percent) // PART_KEYS)
-    classes = sizes.where("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("doc_id").alias("class_id"))
     build = set_builder(width)
-    keys = equal_parts(percent) if percent >= PARTS_FROM else rare_shingles(percent, shingle_ranks(docs, build))
-    families = connected_components(candidate_links(docs, keys, parts, build))
-    members = classes.join(families, F.col("class_id") == F.col("id")).select(F.col("class_id").alias("doc_id"), F.col("component").alias("family"))
+    if percent >= PARTS_FROM:
+        sizes = shingle_sets(docs, width, with_sets=False).drop("shingles").checkpoint()
+    else:
+        sizes = docs.select("doc_id", "text").mapInArrow(sketch_builder(build), SKETCHES).checkpoint()
+    parts = max(6, key_count(sizes, percent) // PART_KEYS)
+    same = sizes.where("n_shingles > 0").groupBy("n_shingles", "print")
+    classes = same.agg(F.min("doc_id").alias("class_id"))
+    if percent >= PARTS_FROM:
+        families, member = connected_components(candidate_links(docs, equal_parts(percent), parts, build)), "class_id"
+    else:
+        sketches = same.agg(F.first("sketch").alias("sketch"))
+        families, member = connected_components(near_links(docs, sketches, percent, shingle_ranks(docs, build), parts, build)), "print"
+    members = classes.join(families, F.col(member) == F.col("id")).select(F.col("class_id").alias("doc_id"), F.col("component").alias("family"))
     # Stored as a table, whose size Spark knows: if it is small, it travels to the texts, not they to it.
     # Sets are made where text and family have met, so that they don't travel for the family again.
     members = stored(members.join(members.groupBy("family").count().where("count > 1"), "family", "left_semi"), "members")
@@ -483,7 +599,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     texts = docs.select("doc_id", "text").join(members, "doc_id").select("family", "doc_id", "text")
     members = texts.mapInArrow(family_sets, "family long, doc_id long, n_shingles long, shingles binary").checkpoint()
     groups = connected_components(exact_links(members, percent)).withColumnRenamed("id", "class_id")
-    placed = sizes.join(classes, ["n_shingles", "print"], "left").join(groups, "class_id", "left")
+    placed = sizes.select("doc_id", "n_shingles", "print").join(classes, ["n_shingles", "print"], "left").join(groups, "class_id", "left")
     return placed.select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
 
 
