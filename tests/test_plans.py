@@ -39,6 +39,12 @@ def test_model_input_scans_reviews_once_and_filters_before_shuffling(spark, sf00
     assert all("isnotnull" in line.lower() for line in scans)
 
 
+def test_reviews_are_joined_last_so_they_are_shuffled_once(spark, sf001):
+    plan = jobs.rated_shuttles_with_companies(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert len(joins) == 2 and "shuttle_id" in joins[0] and "company_id" in joins[1]
+
+
 def test_latest_model_scoring_runs_from_the_saved_version(spark, sf001, tmp):
     scored = jobs.score_latest(spark, sf001, f"{tmp}/score")
     rows = scored.collect()
