@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
+from farecast.operators.clean import drop_incomplete
 from farecast.plans.ingest import write_counted
 from farecast.sources import fs
 from farecast.sources.csv import read_csv, read_untyped_csv
@@ -147,6 +148,15 @@ def test_csv_records_are_whole_wherever_files_are_split(spark, tmp, split_bytes,
             spark.conf.set(key, value)
 
 
+def test_csv_records_are_parsed_once_whatever_is_filtered_later(spark, tmp, capsys):
+    _write(f"{tmp}/in/1.csv", "id,note,score\n1,a,1\n2,,2\n3,c,NA\n")
+    complete = drop_incomplete(read_csv(spark, f"{tmp}/in", SCHEMA))
+    capsys.readouterr()
+    complete.explain()
+    assert capsys.readouterr().out.count("from_csv(") == 1
+    assert complete.collect() == [(1, "a", 1.0)]
+
+
 def test_files_with_other_columns_or_fields_fail(spark, tmp):
     # Deliberately inconsistent files, made up for the test.
     _write(f"{tmp}/a/1.csv", "id,note,score\n1,a,1\n")
